@@ -40,3 +40,101 @@ def prolific_crew(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return analyses.profile_tables(read_catalogue(spark, data_dir))
+
+
+# --- dump files -------------------------------------------------------------------
+
+from marquee.plans import dumps  # noqa: E402
+from marquee.schemas import LAYOUTS, TITLE_BASICS  # noqa: E402
+from marquee.session import scratch_path  # noqa: E402
+from marquee.sources import dump as dump_lines_ops  # noqa: E402
+from marquee.sources import ingest, versioned  # noqa: E402
+from marquee.sources.loaders import DumpLoader  # noqa: E402
+
+
+def _dump(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "dump_lines")
+
+
+def scan_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dump_lines_ops.scan_tsv(_dump(spark, data_dir))
+
+
+def validate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dump_lines_ops.validate_lines(_dump(spark, data_dir))
+
+
+def dump_file_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dump_lines_ops.dump_file_status(_dump(spark, data_dir))
+
+
+def _ingest(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+    """Load one kind's accepted files into a fresh typed table in the shared folder."""
+    path = scratch_path(spark, LAYOUTS[kind].table)
+    return ingest.ingest_dump_kind(spark, _dump(spark, data_dir), kind, path)
+
+
+def load_title_basics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _ingest(spark, data_dir, "title.basics")
+
+
+def load_title_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _ingest(spark, data_dir, "title.ratings")
+
+
+def load_title_crew(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _ingest(spark, data_dir, "title.crew")
+
+
+def load_name_basics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _ingest(spark, data_dir, "name.basics")
+
+
+def profile_dump_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dumps.profile_dump_files(_dump(spark, data_dir))
+
+
+def latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dumps.latest_ratings(DumpLoader(_dump(spark, data_dir), ["title.ratings"]).load("title.ratings"))
+
+
+def genre_runtime_stats_from_dump(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dumps.DumpAnalyses(_dump(spark, data_dir), ["title.basics"]).genre_runtime_stats()
+
+
+def acclaimed_movies_from_dump(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dumps.DumpAnalyses(_dump(spark, data_dir), ["title.basics", "title.ratings"]).acclaimed_movies()
+
+
+def top_movie_by_decade_genre_from_dump(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dumps.DumpAnalyses(_dump(spark, data_dir),
+                              ["title.basics", "title.ratings"]).top_movie_by_decade_genre()
+
+
+def prolific_crew_from_dump(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dumps.DumpAnalyses(_dump(spark, data_dir),
+                              ["title.basics", "title.crew", "name.basics"]).prolific_crew()
+
+
+def titles_with_latest_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dumps.titles_with_latest_rating(_t(spark, data_dir, "title_basics"), latest_ratings(spark, data_dir))
+
+
+def top_movie_by_decade_genre_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dumps.top_movie_by_decade_genre_latest(_t(spark, data_dir, "title_basics"),
+                                                  latest_ratings(spark, data_dir))
+
+
+def upsert_title_basics_from_dump(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge accepted title dumps into the title table and commit it as a new version.
+
+    The stored title table is version zero; the merged table is written to a fresh
+    versioned table in the shared folder and read back from there.
+    """
+    root = scratch_path(spark, "title_basics")
+    base = versioned.read_current(spark, root, TITLE_BASICS)
+    if base is None:
+        base = _t(spark, data_dir, "title_basics")
+    dumped = DumpLoader(_dump(spark, data_dir), ["title.basics"]).load("title.basics")
+    versioned.commit_version(spark, dumps.merge_title_basics(base, dumped), root)
+    return versioned.read_current(spark, root, TITLE_BASICS)
