@@ -138,3 +138,102 @@ def upsert_title_basics_from_dump(spark: SparkSession, data_dir: str) -> DataFra
     dumped = DumpLoader(_dump(spark, data_dir), ["title.basics"]).load("title.basics")
     versioned.commit_version(spark, dumps.merge_title_basics(base, dumped), root)
     return versioned.read_current(spark, root, TITLE_BASICS)
+
+
+# --- catalogue questions ----------------------------------------------------------
+
+from marquee.plans import catalogue  # noqa: E402
+
+
+def explode_genres(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalogue.explode_genres_rows(_t(spark, data_dir, "title_basics"))
+
+
+def explode_credits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalogue.explode_credits_rows(_t(spark, data_dir, "title_crew"))
+
+
+def titles_with_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalogue.titles_with_ratings(_t(spark, data_dir, "title_basics"), _t(spark, data_dir, "title_ratings"))
+
+
+def credits_with_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalogue.credits_with_names(_t(spark, data_dir, "title_crew"), _t(spark, data_dir, "name_basics"))
+
+
+def crew_of_recent_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalogue.crew_of_recent_movies(_t(spark, data_dir, "title_crew"), _t(spark, data_dir, "title_basics"))
+
+
+def runtime_stats_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalogue.runtime_stats_by_type(_t(spark, data_dir, "title_basics"))
+
+
+def genre_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalogue.genre_rating_stats(_t(spark, data_dir, "title_basics"), _t(spark, data_dir, "title_ratings"))
+
+
+def vote_weighted_genre_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalogue.vote_weighted_genre_rating(_t(spark, data_dir, "title_basics"),
+                                                _t(spark, data_dir, "title_ratings"))
+
+
+def decade_genre_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalogue.decade_genre_counts(_t(spark, data_dir, "title_basics"))
+
+
+def year_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalogue.year_type_counts(_t(spark, data_dir, "title_basics"))
+
+
+def top_title_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalogue.top_title_per_genre(_t(spark, data_dir, "title_basics"), _t(spark, data_dir, "title_ratings"))
+
+
+def top_voted_movies_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalogue.top_voted_movies_per_year(_t(spark, data_dir, "title_basics"),
+                                               _t(spark, data_dir, "title_ratings"))
+
+
+def titles_by_year_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalogue.titles_by_year_sorted(_t(spark, data_dir, "title_basics"))
+
+
+def distinct_titles_per_person(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalogue.distinct_titles_per_person(_t(spark, data_dir, "title_crew"))
+
+
+def people_with_min_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalogue.people_with_min_titles(_t(spark, data_dir, "title_basics"), _t(spark, data_dir, "title_crew"),
+                                            _t(spark, data_dir, "name_basics"))
+
+
+def person_career_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalogue.person_career_span(_t(spark, data_dir, "title_crew"), _t(spark, data_dir, "title_basics"),
+                                        _t(spark, data_dir, "name_basics"))
+
+
+def director_writer_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalogue.director_writer_pairs(_t(spark, data_dir, "title_crew"))
+
+
+def director_movie_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalogue.director_movie_ratings(_t(spark, data_dir, "title_crew"), _t(spark, data_dir, "title_basics"),
+                                            _t(spark, data_dir, "title_ratings"))
+
+
+def genre_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalogue.genre_pairs(_t(spark, data_dir, "title_basics"))
+
+
+def distinct_title_basics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalogue.distinct_title_basics(_t(spark, data_dir, "title_basics"))
+
+
+def dangling_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalogue.dangling_references(_t(spark, data_dir, "title_crew"), _t(spark, data_dir, "title_ratings"),
+                                         _t(spark, data_dir, "title_basics"), _t(spark, data_dir, "name_basics"))
+
+
+def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalogue.duplicate_keys(read_catalogue(spark, data_dir))
