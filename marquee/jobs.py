@@ -237,3 +237,36 @@ def dangling_references(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogue.duplicate_keys(read_catalogue(spark, data_dir))
+
+
+# --- graph, estimates, models -----------------------------------------------------
+
+from marquee.plans import estimates, graphs, models  # noqa: E402
+
+
+def collaboration_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graphs.collaboration_components(_t(spark, data_dir, "title_crew"))
+
+
+def degrees_from_person(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graphs.degrees_from_person(_t(spark, data_dir, "title_crew"))
+
+
+def collaboration_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graphs.collaboration_rank(_t(spark, data_dir, "title_crew"))
+
+
+def approx_people_per_decade(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.approx_people_per_decade(_t(spark, data_dir, "title_crew"), _t(spark, data_dir, "title_basics"))
+
+
+def approx_median_runtime_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.approx_median_runtime_by_genre(_t(spark, data_dir, "title_basics"))
+
+
+def approx_top_credited_people(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.approx_top_credited_people(_t(spark, data_dir, "title_crew"))
+
+
+def rating_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.rating_regression(_t(spark, data_dir, "title_basics"), _t(spark, data_dir, "title_ratings"))
