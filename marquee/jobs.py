@@ -270,3 +270,12 @@ def approx_top_credited_people(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rating_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.rating_regression(_t(spark, data_dir, "title_basics"), _t(spark, data_dir, "title_ratings"))
+
+
+# --- batch report -----------------------------------------------------------------
+
+from marquee.plans import report  # noqa: E402
+
+
+def catalogue_batch_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return report.catalogue_batch_report(_dump(spark, data_dir))
