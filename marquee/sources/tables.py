@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.schemas import TABLE_SCHEMAS
+from marquee.schemas import DUMP_LINES, TABLE_SCHEMAS
+
+# Declared layouts of the stored tables: reading with them skips schema inference.
+STORED_SCHEMAS = {**TABLE_SCHEMAS, "dump_lines": DUMP_LINES}
 
 CATALOGUE_TABLES = ("title_basics", "title_ratings", "title_crew", "name_basics")
 
@@ -14,12 +17,11 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One stored table; catalogue tables come back in their layout's column order."""
-    df = spark.read.parquet(table_path(data_dir, name))
-    schema = TABLE_SCHEMAS.get(name)
-    if schema is not None:
-        df = df.select(*[f.name for f in schema.fields])
-    return df
+    """One stored table, read with its declared layout when it has one."""
+    schema = STORED_SCHEMAS.get(name)
+    if schema is None:
+        return spark.read.parquet(table_path(data_dir, name))
+    return spark.read.schema(schema).parquet(table_path(data_dir, name))
 
 
 def read_catalogue(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
