@@ -441,16 +441,21 @@ GROUP BY source, id
 
 
 def duplicate_keys(tables: dict[str, DataFrame]) -> DataFrame:
-    """Keys occurring in more than one row of a table, with their number of different rows."""
+    """Keys occurring in more than one row of a table, with their number of different rows.
+
+    Only keys are shuffled to find the repeated ones (partially counted); whole rows
+    are grouped only for those keys, a small share of each table.
+    """
     out = None
     for name, df in tables.items():
         key = df.columns[0]
-        per_row = df.groupBy(F.col(key).alias("key"), F.struct(*df.columns).alias("_row")).agg(
-            F.count(F.lit(1)).alias("n"))
-        per_key = (per_row.groupBy("key").agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
-                   .where(F.col("rows") > 1)
-                   .select(F.lit(name).alias("table_name"), "key", "rows", "distinct_rows"))
-        out = per_key if out is None else out.unionByName(per_key)
+        repeated = (df.groupBy(key).agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > 1))
+        rows = semi_join(df, repeated.select(key), key)
+        distinct_rows = rows.select(key, F.struct(*df.columns).alias("_row")).distinct()
+        per_key = distinct_rows.groupBy(key).agg(F.count(F.lit(1)).alias("distinct_rows"))
+        result = (repeated.join(per_key, key)
+                  .select(F.lit(name).alias("table_name"), F.col(key).alias("key"), "rows", "distinct_rows"))
+        out = result if out is None else out.unionByName(result)
     return out
 
 
