@@ -20,12 +20,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.session import checkpoint_dir
-
-
-def _persist(df: DataFrame) -> DataFrame:
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+from marquee.sources.loaders import materialize as _persist
 
 
 def incidence(credits: DataFrame, node: str = "nconst", group: str = "tconst") -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,9 +24,17 @@ log = logging.getLogger(__name__)
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write a small intermediate result to the shared checkpoint folder and cut its lineage."""
+    """Write an intermediate result to the shared checkpoint folder and cut its lineage.
+
+    The plan is persisted while it is checkpointed: a reliable checkpoint writes in
+    a job of its own, which would otherwise compute the plan a second time.
+    """
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    held = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return held.checkpoint(eager=True)
+    finally:
+        held.unpersist()
 
 
 def file_verdicts(dump_lines: DataFrame, kinds: list[str] | None = None) -> DataFrame:
