@@ -7,7 +7,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.plans import analyses
+from marquee.plans import analyses, catalogue, dumps, estimates, graphs, models, report
+from marquee.schemas import LAYOUTS, TITLE_BASICS
+from marquee.session import scratch_path
+from marquee.sources import dump as dump_lines_ops
+from marquee.sources import ingest, versioned
+from marquee.sources.loaders import DumpLoader
 from marquee.sources.tables import read_catalogue, read_table
 
 
@@ -44,13 +49,6 @@ def profile_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- dump files -------------------------------------------------------------------
 
-from marquee.plans import dumps  # noqa: E402
-from marquee.schemas import LAYOUTS, TITLE_BASICS  # noqa: E402
-from marquee.session import scratch_path  # noqa: E402
-from marquee.sources import dump as dump_lines_ops  # noqa: E402
-from marquee.sources import ingest, versioned  # noqa: E402
-from marquee.sources.loaders import DumpLoader  # noqa: E402
-
 
 def _dump(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "dump_lines")
@@ -142,8 +140,6 @@ def upsert_title_basics_from_dump(spark: SparkSession, data_dir: str) -> DataFra
 
 # --- catalogue questions ----------------------------------------------------------
 
-from marquee.plans import catalogue  # noqa: E402
-
 
 def explode_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogue.explode_genres_rows(_t(spark, data_dir, "title_basics"))
@@ -241,8 +237,6 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- graph, estimates, models -----------------------------------------------------
 
-from marquee.plans import estimates, graphs, models  # noqa: E402
-
 
 def collaboration_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return graphs.collaboration_components(_t(spark, data_dir, "title_crew"))
@@ -274,8 +268,6 @@ def rating_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- batch report -----------------------------------------------------------------
 
-from marquee.plans import report  # noqa: E402
-
 
 def catalogue_batch_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.catalogue_batch_report(_dump(spark, data_dir))
