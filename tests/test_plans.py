@@ -27,11 +27,6 @@ LAZY_JOBS = [
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin", "PythonUDF")
 
 
-def _jobs_run(spark):
-    tracker = spark.sparkContext.statusTracker()
-    return len(tracker.getJobIdsForGroup(None))
-
-
 @pytest.mark.parametrize("name", LAZY_JOBS)
 def test_plan_is_lazy_and_jvm_only(spark, data_root, name):
     spark.sparkContext.setJobGroup("plan-build", "building plans only")
