@@ -20,6 +20,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.scratch import Scratch
 from marquee.sources.loaders import materialize as _persist
 
 
@@ -28,31 +29,50 @@ def incidence(credits: DataFrame, node: str = "nconst", group: str = "tconst") -
     return credits.select(node, group).where(F.col(node).isNotNull()).distinct()
 
 
-def connected_components(inc: DataFrame, node: str = "nconst", group: str = "tconst",
-                         max_steps: int = 1000) -> DataFrame:
-    """Label every node with the smallest node id reachable from it.
+def component_labels(edges: DataFrame) -> DataFrame:
+    """Label every node of the edges ``a, b`` with the smallest node of its component.
 
-    Min-label propagation on the incidence table: each step gives every group
-    the smallest label of its nodes and every node the smallest label of its
-    groups. It stops when no label changes, after at most the graph's diameter
-    in steps. Returns ``node, component, component_size``.
+    Alternates two contractions until nothing changes: every node links its larger
+    neighbours to its smallest one, then its smaller neighbours and itself to its
+    smallest one. Each pass keeps components whole and roughly halves the distances
+    within them, so a chain of n nodes takes about log(n) passes. Edges that touch a
+    null are ignored. Returns ``node, component`` without nodes that have no edge to
+    another node.
     """
-    inc = _persist(inc)
-    labels = _persist(inc.select(node).distinct().withColumn("label", F.col(node)))
-    for _ in range(max_steps):
-        group_min = inc.join(labels, node).groupBy(group).agg(F.min("label").alias("g"))
-        node_min = inc.join(group_min, group).groupBy(node).agg(F.min("g").alias("m"))
-        new = (labels.join(node_min, node, "left")
-               .select(node, F.least("label", F.coalesce("m", "label")).alias("label"),
-                       (F.col("m") < F.col("label")).alias("_changed")))
-        new = _persist(new)
-        changed = new.where("_changed").limit(1).count()
-        labels = new.select(node, "label")
-        if not changed:
+    scratch = Scratch(edges.sparkSession, "components")
+    pairs = scratch.write(edges.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct())
+    state = None
+    while True:
+        both = pairs.unionByName(pairs.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        nearest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        large = both.where("v > u").join(nearest, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        nearest = large.groupBy("u").agg(F.min("v").alias("m"))
+        small = (large.join(nearest, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+                 .unionByName(nearest.withColumnRenamed("m", "v")).distinct())
+        contracted = scratch.write(small)
+        scratch.drop(pairs)
+        pairs = contracted
+        before, state = state, tuple(pairs.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v")),
+                                               F.bit_xor(F.xxhash64("v", "u"))).first())
+        if state == before or not state[0]:
             break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return (labels.join(sizes, "label")
-            .select(node, F.col("label").alias("component"), "component_size"))
+    return pairs.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(
+        pairs.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct())
+
+
+def connected_components(inc: DataFrame, node: str = "nconst", group: str = "tconst") -> DataFrame:
+    """Label every node with the smallest node id reachable from it through shared groups.
+
+    Every group links its nodes to its smallest one, which costs one edge per node and
+    leaves components as they are. Returns ``node, component, component_size``.
+    """
+    smallest = inc.groupBy(group).agg(F.min(node).alias("a"))
+    labels = component_labels(inc.join(smallest, group).select("a", F.col(node).alias("b")))
+    nodes = inc.select(node).distinct()
+    labelled = nodes.join(labels.withColumnRenamed("node", node), node, "left").withColumn(
+        "component", F.coalesce("component", node))
+    sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return labelled.join(sizes, "component").select(node, "component", "component_size")
 
 
 def hop_distances(inc: DataFrame, source: str, node: str = "nconst", group: str = "tconst",
