@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.storage import Scratch
+from marquee.scratch import Scratch
 
 BLOCK_BYTES = 4096
 
@@ -89,3 +89,14 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     return members.join(groups, ["round", "name"]).select(
         F.col("id").alias(id_col), F.col("first.id").alias("keep_id"), "group_size",
         (F.col("row") == F.col("first.row")).alias("kept"), "text_sha256")
+
+
+def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text no row with a smaller id has, all columns as they are.
+
+    Of rows that are equal in id and text, one stays.
+    """
+    kept = duplicate_groups(docs, id_col, text_col).where("kept").select(F.col(id_col).alias("_id"), F.col("text_sha256").alias("_sha"))
+    own = docs.withColumn("_text_sha256", F.sha2(normalised(F.col(text_col)), 256)).dropDuplicates([id_col, "_text_sha256"])
+    same = F.col(id_col).eqNullSafe(F.col("_id")) & (F.col("_text_sha256") == F.col("_sha"))
+    return own.join(kept, same, "left_semi").drop("_text_sha256")

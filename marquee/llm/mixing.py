@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.ordering import spread, with_start
-from marquee.llm.storage import Scratch
+from marquee.scratch import Scratch
 
 BLOCKS = 16_384
 SHARDS = 16
@@ -104,3 +104,24 @@ def mix(docs: DataFrame, weights: list[int], id_col: str = "doc_id", text_col: s
         + F.greatest(F.lit(0), F.least(F.col("size"), rest - F.col("start"))))
     return (placed.join(F.broadcast(plan) if plan.count() <= 100_000 else plan, "key")
             .select(F.col("id").alias(id_col), "size", "source_size", "target", taken.cast("long").alias("taken")))
+
+
+def mixed_texts(docs: DataFrame, weights: list[int], id_col: str = "doc_id", text_col: str = "text",
+                source_col: str = "source", seed: int = 0) -> DataFrame:
+    """The mix itself: each document as often as the mix takes it, all columns as they are.
+
+    A document that is taken in part gives its first words, joined by one space. Documents
+    that the mix doesn't take are left out. Rows equal in id and size are taken alike.
+    """
+    plan = (mix(docs, weights, id_col, text_col, source_col, seed=seed).where("taken > 0")
+            .select(F.col(id_col).alias("_id"), F.col("size").alias("_size"), F.col("taken").alias("_taken"))
+            .dropDuplicates(["_id", "_size"]))
+    text = F.col(text_col)
+    sized = docs.withColumn("_words", word_count(text))
+    part = F.expr("cast(_taken % _size as int)")
+    first = F.array_join(F.slice(F.regexp_extract_all(text, F.lit(WORDS), F.lit(0)), F.lit(1), part), " ")
+    copies = F.concat(F.array_repeat(text, F.expr("cast(_taken div _size as int)")),
+                      F.when(part > 0, F.array(first)).otherwise(F.array().cast("array<string>")))
+    taken = sized.join(plan, F.col(id_col).eqNullSafe(F.col("_id")) & (F.col("_words") == F.col("_size")))
+    return (taken.withColumn("_copy", F.explode(copies))
+            .select(*[F.col("_copy").alias(c) if c == text_col else F.col(c) for c in docs.columns]))
