@@ -24,7 +24,7 @@ class Scratch:
     def write(self, df: DataFrame) -> DataFrame:
         path = f"{self.root}/{self.count}"
         self.count += 1
-        df.write.parquet(path)
+        df.write.option("compression", "zstd").parquet(path)
         stored = self.spark.read.schema(df.schema).parquet(path)
         self.paths[id(stored)] = path
         return stored
