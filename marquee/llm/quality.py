@@ -58,17 +58,17 @@ def features(text: bytes) -> np.ndarray:
     return np.sqrt(counts).astype(np.float32)
 
 
-def _sample(rows: DataFrame, size: int) -> np.ndarray:
-    """Features of up to ``size`` rows of ``id, text``, chosen by a hash of the id."""
-    ids = rows.select("id").orderBy(F.xxhash64("id"), "id").limit(size)
+def _sample(texts: DataFrame, ids: DataFrame, size: int) -> np.ndarray:
+    """Features of the texts of up to ``size`` of the ids, chosen by a hash of the id."""
+    chosen = ids.select("id").dropna().distinct().orderBy(F.xxhash64("id"), "id").limit(size)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.RecordBatch.from_arrays(
                 [pa.array([features(t.as_py()).tobytes() for t in batch.column(0)], pa.binary())], names=["x"])
 
-    chosen = rows.join(F.broadcast(ids.distinct()), "id").select(F.coalesce(F.col("text"), F.lit("")).cast("binary"))
-    found = [np.frombuffer(r[0], dtype=np.float32) for r in chosen.mapInArrow(extract, "x binary").toLocalIterator()]
+    rows = texts.join(F.broadcast(chosen), "id").select(F.coalesce(F.col("text"), F.lit("")).cast("binary"))
+    found = [np.frombuffer(r[0], dtype=np.float32) for r in rows.mapInArrow(extract, "x binary").collect()]
     return np.array(sorted(found, key=lambda x: x.tobytes()), dtype=np.float32).reshape(-1, FEATURES)
 
 
@@ -84,8 +84,8 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("label")).dropna()
     share = known.agg(F.avg((F.col("label") == 1).cast("int"))).first()[0]
     prior = min(0.95, max(0.05, 0.5 if share is None else share))
-    good = _sample(texts.join(known.where("label = 1").select("id").distinct(), "id", "left_semi"), sample_rows)
-    mixed = _sample(texts, sample_rows)
+    good = _sample(texts, known.where("label = 1"), sample_rows)
+    mixed = _sample(texts, texts, sample_rows)
     if not len(good) or not len(mixed):
         return QualityModel(np.zeros(FEATURES), float(np.log(prior / (1 - prior))), np.zeros(FEATURES), np.ones(FEATURES), prior)
     mean, scale = mixed.mean(axis=0), mixed.std(axis=0) + np.float32(1e-2)
