@@ -235,6 +235,14 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogue.duplicate_keys(read_catalogue(spark, data_dir))
 
 
+def genre_runtime_stats_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalogue.genre_runtime_stats_by_decade(_t(spark, data_dir, "title_basics"))
+
+
+def rated_share_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalogue.rated_share_by_type(_t(spark, data_dir, "title_basics"), _t(spark, data_dir, "title_ratings"))
+
+
 # --- graph, estimates, models -----------------------------------------------------
 
 

@@ -75,29 +75,30 @@ def connected_components(inc: DataFrame, node: str = "nconst", group: str = "tco
     return labelled.join(sizes, "component").select(node, "component", "component_size")
 
 
-def hop_distances(inc: DataFrame, source: str, node: str = "nconst", group: str = "tconst",
-                  max_steps: int = 100_000) -> DataFrame:
+def hop_distances(inc: DataFrame, source: str, node: str = "nconst", group: str = "tconst") -> DataFrame:
     """Fewest links from source to every reachable node (breadth-first, one hop a step).
 
     One hop goes from a node through a group it belongs to, to the group's other
-    nodes. Groups already crossed are never crossed again. Returns ``node, hops``;
-    empty when source is not a node.
+    nodes. A group is only met again from the nodes that were found through it, and
+    those only from their own groups, so a step compares with the step before it and
+    writes nothing but the nodes it has found. Returns ``node, hops``; empty when source
+    is not a node.
     """
-    spark = inc.sparkSession
-    inc = _persist(inc)
-    frontier = _persist(inc.where(F.col(node) == F.lit(source)).select(node).distinct())
-    seen = frontier.select(node, F.lit(0).alias("hops"))
-    crossed = spark.createDataFrame([], inc.select(group).schema)
+    scratch = Scratch(inc.sparkSession, "hops")
+    inc = scratch.write(inc)
+    frontier = scratch.write(inc.where(F.col(node) == F.lit(source)).select(node).distinct())
+    hops = frontier.select(node, F.lit(0).alias("hops"))
+    crossed = scratch.write(inc.where("false").select(group))
     step = 0
-    while step < max_steps and frontier.limit(1).count():
+    while frontier.limit(1).count():
         step += 1
-        groups = _persist(inc.join(frontier, node, "left_semi").select(group).distinct()
-                          .join(crossed, group, "left_anti"))
-        crossed = _persist(crossed.unionByName(groups))
+        groups = scratch.write(inc.join(frontier, node, "left_semi").select(group).distinct().join(crossed, group, "left_anti"))
+        scratch.drop(crossed)
+        crossed = groups
         reached = inc.join(groups, group, "left_semi").select(node).distinct()
-        frontier = _persist(reached.join(seen.select(node), node, "left_anti"))
-        seen = _persist(seen.unionByName(frontier.select(node, F.lit(step).alias("hops"))))
-    return seen.select(node, F.col("hops").cast("int").alias("hops"))
+        frontier = scratch.write(reached.join(frontier, node, "left_anti"))
+        hops = hops.unionByName(frontier.select(node, F.lit(step).alias("hops")))
+    return hops
 
 
 def row_pairs(ids: str) -> F.Column:
@@ -107,7 +108,7 @@ def row_pairs(ids: str) -> F.Column:
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, node: str = "nconst", damping: float = 0.85,
-              tol: float = 1e-13, max_steps: int = 2000, steps_per_job: int = 10) -> DataFrame:
+              tol: float = 1e-13, steps_per_job: int = 10) -> DataFrame:
     """PageRank with uniform teleport and dangling mass spread evenly over all nodes.
 
     ``edges`` holds each undirected link once in each direction as (src, dst).
@@ -118,8 +119,8 @@ def page_rank(nodes: DataFrame, edges: DataFrame, node: str = "nconst", damping:
     value inside a step: steps chain inside one job, and only every
     ``steps_per_job`` steps is x checkpointed and compared with the previous
     checkpoint. Within a connected group x sums to size / (1 - d) exactly, which is
-    the starting value. It stops once the bound on the remaining error of any
-    rank is below tol. Returns ``node, rank`` with ranks summing to 1.
+    the starting value. It stops once the bound on the remaining error of all
+    ranks together is below tol. Returns ``node, rank`` with ranks summing to 1.
 
     Edges and the state are hash-partitioned alike on the node id, so a step
     shuffles only partially summed shares.
@@ -137,7 +138,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, node: str = "nconst", damping:
     d = float(damping)
     x = _persist(static.select(node, "deg", F.lit(1.0 / (1.0 - d)).alias("x")))
     with _static_planning(spark):
-        total = _power_steps(x, static, edges, node, d, n, tol, max_steps, steps_per_job)
+        total = _power_steps(x, static, edges, node, d, n, tol, steps_per_job)
         x, total = total
     return x.select(node, (F.col("x") / F.lit(total)).alias("rank"))
 
@@ -160,11 +161,10 @@ def _static_planning(spark):
             spark.conf.set(k, v)
 
 
-def _power_steps(x, static, edges, node, d, n, tol, max_steps, steps_per_job):
+def _power_steps(x, static, edges, node, d, n, tol, steps_per_job):
     shrink = d ** steps_per_job
     total = n / (1.0 - d)
-    done = 0
-    while done < max_steps:
+    while True:
         y = x
         for _ in range(steps_per_job):
             share = y.where(F.col("deg") > 0).select(node, (F.col("x") / F.col("deg")).alias("share"))
@@ -172,13 +172,13 @@ def _power_steps(x, static, edges, node, d, n, tol, max_steps, steps_per_job):
             y = (static.join(incoming, node, "left")
                  .select(node, "deg", (F.lit(1.0) + F.lit(d) * F.coalesce("inc", F.lit(0.0))).alias("x")))
         y = _persist(y)
-        done += steps_per_job
         stats = (y.join(x.select(node, F.col("x").alias("_prev")), node)
-                 .agg(F.max(F.abs(F.col("x") - F.col("_prev"))).alias("change"),
+                 .agg(F.sum(F.abs(F.col("x") - F.col("_prev"))).alias("change"),
                       F.sum("x").alias("total")).first())
         x = y
         total = stats.total
-        # Remaining error of x is at most change * shrink / (1 - shrink) per node.
+        # The walk shrinks the sum of changes, so the remaining error of all ranks together
+        # is at most change * shrink / (1 - shrink).
         if stats.change * shrink / (1.0 - shrink) / total < tol:
             break
     return x, total

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.columns import decade_start, or_empty
+from marquee.functions.columns import decade_start, mean32, or_empty
 from marquee.operators.aggregates import best_per_group, group_stats, having_at_least
 from marquee.operators.explode import explode_credits, explode_genres, explode_roles
 from marquee.operators.filters import filter_titles
@@ -468,3 +468,47 @@ def _dup_sql(table: str, key: str) -> str:
 DUPLICATE_KEYS_SQL = "\nUNION ALL\n".join([
     _dup_sql("title_basics", "tconst"), _dup_sql("title_ratings", "tconst"),
     _dup_sql("title_crew", "tconst"), _dup_sql("name_basics", "nconst")])
+
+
+def genre_runtime_stats_by_decade(basics: DataFrame) -> DataFrame:
+    """Mean, shortest and longest runtime per start decade and genre, sorted by both.
+
+    A genre listed twice on a title counts twice; the mean is a 32-bit float quotient.
+    """
+    rows = basics.where("runtimeMinutes is not null and genres is not null and startYear is not null")
+    decade = (F.floor(F.col("startYear") / 10) * 10).cast("int")
+    items = rows.select(decade.alias("decade"), F.explode("genres").alias("genre"), "runtimeMinutes")
+    return (items.groupBy("decade", "genre")
+            .agg(mean32(F.sum("runtimeMinutes"), F.count("runtimeMinutes")).alias("avg_runtime"), F.min("runtimeMinutes").alias("min_runtime"),
+                 F.max("runtimeMinutes").alias("max_runtime")).orderBy("decade", "genre"))
+
+
+GENRE_RUNTIME_STATS_BY_DECADE_SQL = """
+SELECT CAST(floor(startYear / 10) * 10 AS INT) AS decade, genre,
+  CAST(CAST(sum(runtimeMinutes) AS FLOAT) / CAST(count(*) AS FLOAT) AS FLOAT) AS avg_runtime,
+  min(runtimeMinutes) AS min_runtime, max(runtimeMinutes) AS max_runtime
+FROM (SELECT unnest(genres) AS genre, runtimeMinutes, startYear FROM title_basics
+      WHERE runtimeMinutes IS NOT NULL AND genres IS NOT NULL AND startYear IS NOT NULL)
+GROUP BY ALL ORDER BY decade, genre
+"""
+
+
+def rated_share_by_type(basics: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Per title type: its titles, how many carry a rating, their share and mean votes.
+
+    A title with several ratings counts once, with its largest number of votes.
+    """
+    votes = ratings.groupBy("tconst").agg(F.max("numVotes").alias("votes"))
+    titles = basics.select("titleType", "tconst").distinct().join(votes, "tconst", "left")
+    return (titles.groupBy("titleType")
+            .agg(F.count("tconst").alias("titles"), F.count("votes").alias("rated_titles"), F.avg("votes").alias("mean_votes"))
+            .select("titleType", "titles", "rated_titles", (F.col("rated_titles") / F.col("titles")).alias("rated_share"), "mean_votes"))
+
+
+RATED_SHARE_BY_TYPE_SQL = """
+SELECT titleType, count(*) AS titles, count(votes) AS rated_titles, count(votes) / count(*) AS rated_share,
+  avg(votes) AS mean_votes
+FROM (SELECT DISTINCT titleType, tconst FROM title_basics)
+LEFT JOIN (SELECT tconst, max(numVotes) AS votes FROM title_ratings GROUP BY tconst) USING (tconst)
+GROUP BY titleType
+"""

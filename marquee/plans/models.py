@@ -2,7 +2,7 @@
 
 Examples are rated titles (one per tconst, label the mean of its rating rows).
 Features are the title type (one-hot), start year and runtime (each with a
-missing-value flag, runtime on a log scale and capped), the genre set (multi-hot)
+missing-value flag, runtime on a log scale), the genre set (multi-hot)
 and the adult flag. A ridge-regularised linear model keeps the fit stable when the
 fields say little about the rating, so it never does much worse than predicting
 the mean. Titles whose numeric id ends in 0 are held out.
@@ -30,7 +30,7 @@ def rating_examples(basics: DataFrame, ratings: DataFrame) -> DataFrame:
 
 
 def _prepared(ex: DataFrame) -> DataFrame:
-    runtime = F.least(F.col("runtimeMinutes").cast("double"), F.lit(1000.0))
+    runtime = F.col("runtimeMinutes").cast("double")
     return ex.select(
         "tconst", "label", "held_out",
         F.coalesce("titleType", F.lit("<null>")).alias("type_s"),
@@ -61,7 +61,8 @@ def rating_regression(basics: DataFrame, ratings: DataFrame, *, reg_params=REG_P
     features = Pipeline(stages=[
         StringIndexer(inputCol="type_s", outputCol="type_i", handleInvalid="keep"),
         OneHotEncoder(inputCols=["type_i"], outputCols=["type_v"], handleInvalid="keep"),
-        CountVectorizer(inputCol="genre_set", outputCol="genre_v", binary=True, minDF=1.0),
+        CountVectorizer(inputCol="genre_set", outputCol="genre_v", binary=True, minDF=1.0,
+                        vocabSize=2 ** 31 - 1),
         VectorAssembler(inputCols=["type_v", "year_c", "year_missing", "log_runtime", "runtime_missing",
                                    "genre_v", "adult"], outputCol="features"),
     ]).fit(train)

@@ -1,21 +1,11 @@
 """Raw dump files on storage: reading them as dump lines and writing tables as them.
 
-``read_dump_files`` turns headerless TSV files into rows
-``(line_id, file_name, line_no, line)`` with exact 1-based line numbers per file,
-without a window over a whole file (a file may hold a large share of all lines).
-Spark reads a file in splits; within a split the rows arrive in file order. So:
-
-1. tag each line with its split (file and split start) and a per-partition
-   increasing id (``monotonically_increasing_id``);
-2. aggregate one small row per split: its smallest id and its line count;
-3. order the splits of each file and sum the counts of the earlier ones, on that
-   small table;
-4. join the offsets back (broadcast when the split table is small) and number
-   each line as offset + (id - smallest id of its split) + 1.
-
-The ids are recomputed identically by both uses of the scan, since they depend
-only on the scan's partitioning and the row order within each partition. A line
-id packs the file's rank among the file names with the line number.
+``read_dump_files`` gives every line its exact 1-based number in its file, without a window
+over a whole file (a file may hold a large share of all lines). Spark reads a file in
+splits, and within a split the rows arrive in file order. The scan is written once, each
+line with its split and an id that grows within the split; line numbers then follow from
+the small table of splits, joined to that copy, so they never depend on a second scan
+cutting the files alike. Files are told apart by their whole path.
 
 No quoting and no header handling: every line is data, as the dump layout says.
 """
@@ -27,35 +17,29 @@ from pyspark.sql import functions as F
 
 from marquee.functions.columns import render_line
 from marquee.operators.joins import join_bounded
-from marquee.sources.loaders import materialize
+from marquee.scratch import Scratch
 
 
 def read_dump_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Dump lines of the given TSV files (paths or globs), numbered per file."""
-    raw = (spark.read.text(paths)
-           .select(F.col("value").alias("line"),
-                   F.col("_metadata.file_name").alias("file_name"),
-                   F.col("_metadata.file_block_start").alias("split_start"),
-                   F.monotonically_increasing_id().alias("_id")))
-    splits = raw.groupBy("file_name", "split_start").agg(F.min("_id").alias("_first"),
-                                                          F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy("file_name").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
-    # Files are numbered on the split table, which holds one row per split.
-    files = Window.orderBy("file_name")
-    offsets = materialize(splits.withColumn("_offset", F.coalesce(F.sum("_n").over(w), F.lit(0)))
-                          .withColumn("_file", F.dense_rank().over(files).cast("long"))
-                          .select("file_name", "split_start", "_first", "_offset", "_file"))
-    numbered = join_bounded(raw, offsets, ["file_name", "split_start"])
-    line_no = (F.col("_offset") + F.col("_id") - F.col("_first") + F.lit(1)).cast("int")
-    line_id = F.shiftleft(F.col("_file"), 32) + line_no.cast("long")
-    return numbered.select(line_id.alias("line_id"), "file_name", line_no.alias("line_no"), "line")
+    """Dump lines of the given TSV files (paths, folders or globs), numbered per file.
+
+    Returns ``path, line_id, file_name, line_no, line``; a line id follows from the path
+    and the line number alone.
+    """
+    scratch = Scratch(spark, "dump-lines")
+    raw = scratch.write(spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(paths)
+                        .select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("path"),
+                                F.col("_metadata.file_name").alias("file_name"),
+                                F.col("_metadata.file_block_start").alias("split"),
+                                F.monotonically_increasing_id().alias("_id")))
+    splits = raw.groupBy("path", "split").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = scratch.write(splits.select("path", "split", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")))
+    line_no = (F.col("_offset") + F.col("_id") - F.col("_first") + 1).cast("int")
+    return (join_bounded(raw, offsets, ["path", "split"])
+            .select("path", F.xxhash64("path", line_no).alias("line_id"), "file_name", line_no.alias("line_no"), "line"))
 
 
 def render_tsv(df: DataFrame) -> DataFrame:
     """A typed table as dump text, one ``value`` column per line (null as the marker)."""
     return df.select(render_line(df.schema).alias("value"))
-
-
-def write_tsv(df: DataFrame, path: str) -> None:
-    """Write a typed table as headerless TSV text files."""
-    render_tsv(df).write.mode("overwrite").text(path)

@@ -22,7 +22,9 @@ def current_version(spark: SparkSession, root: str) -> int | None:
     try:
         log = spark.read.schema(LOG_SCHEMA).parquet(f"{root}/{LOG}")
         row = log.agg(F.max("version").alias("v")).first()
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     return None if row is None or row.v is None else int(row.v)
 

@@ -33,6 +33,8 @@ CASES = [
     ("distinct_title_basics", c.DISTINCT_TITLE_BASICS_SQL, False),
     ("dangling_references", c.DANGLING_REFERENCES_SQL, False),
     ("duplicate_keys", c.DUPLICATE_KEYS_SQL, False),
+    ("genre_runtime_stats_by_decade", c.GENRE_RUNTIME_STATS_BY_DECADE_SQL, True),
+    ("rated_share_by_type", c.RATED_SHARE_BY_TYPE_SQL, False),
 ]
 
 

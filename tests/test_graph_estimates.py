@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from conftest import sf_dir
 from marquee import jobs
+from marquee.operators.graph import connected_components
 from marquee.plans.models import rating_examples
 
 FOLDERS = ["sf0.001", "odd"]
@@ -175,3 +176,11 @@ def test_rating_regression_beats_mean(spark, data_root, folder):
     rmse = math.sqrt(sum((r.predicted - r.label) ** 2 for r in rows) / len(rows))
     base = math.sqrt(sum((mean - r.label) ** 2 for r in rows) / len(rows))
     assert rmse <= 1.02 * base
+
+
+def test_long_chain_is_one_component_in_few_passes(spark):
+    # Made-up people, each linked to the next only; a second group stays apart.
+    chain = [(f"p{i:05d}", f"t{j}") for j in range(1500) for i in (j, j + 1)] + [("q1", "u"), ("q2", "u"), ("r", "v")]
+    found = connected_components(spark.createDataFrame(chain, "nconst string, tconst string"))
+    sizes = {(r.component, r.component_size) for r in found.collect()}
+    assert sizes == {("p00000", 1501), ("q1", 2), ("r", 1)}

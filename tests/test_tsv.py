@@ -25,7 +25,10 @@ def test_read_dump_files_numbers_lines(spark, data_root):
             fh.write("".join(line + "\n" for _, line in sorted(rows)))
     spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
     try:
-        got = read_dump_files(spark, folder + "/*.tsv").collect()
+        numbered = read_dump_files(spark, folder + "/*.tsv")
+        # The files would now be cut differently.
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+        got = numbered.collect()
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     want = sorted((r["file_name"], r["line_no"], r["line"]) for r in lines)
