@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-PIVOTS = 24
+PIVOTS = 16
 QUERY_BLOCK = 512
 CANDIDATE_BLOCK = 16_384
 FIRST_BATCH = 256
@@ -58,7 +58,7 @@ def _blocks(vectors: DataFrame, rows: int, name: str, pivots: dict[int, np.ndarr
 
 def _search(query: tuple, ids: np.ndarray, rows: np.ndarray, far: np.ndarray, squares: np.ndarray, k: int) -> tuple:
     query_id, q, q_far = query
-    apart = np.abs(far - q_far).max(axis=1)
+    apart = np.abs(far - q_far[:, None]).max(axis=0)
     # The allowance covers rounding in the distances.
     most = (q @ q + squares - apart ** 2) / 2 + 1e-6 * (1 + q @ q + squares)
     most[ids == query_id] = -np.inf
@@ -73,13 +73,18 @@ def _search(query: tuple, ids: np.ndarray, rows: np.ndarray, far: np.ndarray, sq
         waiting = most >= worst
         waiting[first] = False
         others = np.flatnonzero(waiting)
-        others = others[np.argsort(-most[others])]
-        for at in range(0, len(others), 4096):
-            batch = others[at:at + 4096]
-            if most[batch[0]] < worst:
-                break
-            first, scores = np.append(first, batch), np.append(scores, rows[batch] @ q)
-            worst = np.partition(scores, -k)[-k]
+        if 4 * len(others) > len(ids):  # one pass over the block costs less than picking so many rows
+            first, scores = np.append(first, others), np.append(scores, (rows @ q)[others])
+        else:
+            others = others[np.argsort(-most[others])]
+            for at in range(0, len(others), 1024):
+                batch = others[at:at + 1024]
+                if most[batch[0]] < worst:
+                    break
+                first, scores = np.append(first, batch), np.append(scores, rows[batch] @ q)
+                worst = np.partition(scores, -k)[-k]
+        high = scores >= np.partition(scores, -k)[-k]
+        first, scores = first[high], scores[high]
     best = np.lexsort((ids[first], -scores))[:k]
     return ids[first][best], scores[best]
 
@@ -104,7 +109,9 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int, id_col: str = "vec_id"
                 rows, q_rows = (np.frombuffer(pair[c], dtype=np.int64).reshape(-1, size).astype(np.float64)
                                 for c in ("c_rows", "q_rows"))
                 far, q_far = (np.frombuffer(pair[c]).reshape(len(i), -1) for c, i in (("c_far", ids), ("q_far", q_ids)))
-                squares = (rows ** 2).sum(axis=1)
+                far, squares = np.ascontiguousarray(far.T), (rows ** 2).sum(axis=1)
+                if squares.max() < 2 ** 23 and (q_rows ** 2).sum(axis=1).max() < 2 ** 23:  # exact in 32 bits as well
+                    rows, q_rows = rows.astype(np.float32), q_rows.astype(np.float32)
                 found = [_search(q, ids, rows, far, squares, k) for q in zip(q_ids, q_rows, q_far)]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.repeat(q_ids, [len(f[0]) for f in found])), pa.array(np.concatenate([f[0] for f in found])),
