@@ -17,6 +17,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
 import zstandard
@@ -191,7 +192,13 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int], ids_col: str = "ids") ->
             tokens[rank] = token
         table = pa.array(tokens, pa.binary())
         for batch in batches:
-            texts = [b"".join(table.take(row.values).to_pylist()) if row.is_valid else b"" for row in batch.column(at)]
+            ids = batch.column(at)
+            counts = pc.fill_null(pc.list_value_length(ids), 0).to_numpy()
+            found = table.take(ids.flatten())
+            # The tokens' bytes lie one after the other, so each text is one slice of them.
+            ends = np.concatenate([[0], np.cumsum(pc.binary_length(found).to_numpy())])[np.concatenate([[0], np.cumsum(counts)])]
+            data = found.buffers()[2].to_pybytes() if len(found) else b""
+            texts = [data[a:b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], names=[*batch.schema.names, "decoded"])
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)
