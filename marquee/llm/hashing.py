@@ -35,7 +35,9 @@ def word_hashes(text: bytes) -> np.ndarray:
     first = np.zeros(len(text), dtype=np.int64)
     first[starts] = starts
     place = at - np.maximum.accumulate(first) if len(text) else at
-    values = mixed(_byte_values()[data] + place.astype(np.uint64) * BASE)
+    values = _byte_values()[data] + place.astype(np.uint64) * BASE
+    values ^= values >> np.uint64(32)
+    values *= FACTOR
     sums = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(values, dtype=np.uint64)])
     return mixed(sums[ends] - sums[starts])
 
@@ -44,5 +46,6 @@ def run_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """One hash per run of ``width`` successive words."""
     runs = np.full(max(0, len(hashes) - width + 1), width, dtype=np.uint64)
     for i in range(width):
-        runs = mixed(runs * BASE + hashes[i:i + len(runs)])
-    return runs
+        runs *= BASE
+        runs += hashes[i:i + len(runs)]
+    return mixed(runs)

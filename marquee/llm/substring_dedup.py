@@ -177,9 +177,11 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     owned = scratch.write(distinct.withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards))).groupBy("shard")
                           .applyInArrow(match, "anchor long, stretch long, owners array<long>"))
     late = F.expr("filter(transform(owners, (o, i) -> if(o < id, at + i, -1)), x -> x >= 0)")
-    windows = (found.select("id", "print", "anchor", "stretch", "at").join(owned, ["anchor", "stretch"])
+    windows = scratch.write(found.select("id", "print", "anchor", "stretch", "at").join(owned, ["anchor", "stretch"])
                .select("id", "print", late.alias("late")).where("size(late) > 0")
                .groupBy("id", "print").agg(F.flatten(F.collect_set("late")).alias("late")))
+    scratch.drop(found)
+    scratch.drop(owned)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
