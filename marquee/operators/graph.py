@@ -164,6 +164,7 @@ def _static_planning(spark):
 def _power_steps(x, static, edges, node, d, n, tol, steps_per_job):
     shrink = d ** steps_per_job
     total = n / (1.0 - d)
+    done = 0
     while True:
         y = x
         for _ in range(steps_per_job):
@@ -178,7 +179,9 @@ def _power_steps(x, static, edges, node, d, n, tol, steps_per_job):
         x = y
         total = stats.total
         # The walk shrinks the sum of changes, so the remaining error of all ranks together
-        # is at most change * shrink / (1 - shrink).
-        if stats.change * shrink / (1.0 - shrink) / total < tol:
+        # is at most change * shrink / (1 - shrink), and at most d to the number of steps
+        # times the largest distance from the start, twice the sum.
+        done += steps_per_job
+        if min(stats.change * shrink / (1.0 - shrink) / total, 2.0 * d ** done) < tol:
             break
     return x, total
