@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.plans import analyses, catalogue, dumps, estimates, graphs, models, report
+from marquee.plans import analyses, catalogue, dumps, estimates, graphs, models, movies, report
 from marquee.schemas import LAYOUTS, TITLE_BASICS
 from marquee.session import scratch_path
 from marquee.sources import dump as dump_lines_ops
@@ -138,6 +138,18 @@ def upsert_title_basics_from_dump(spark: SparkSession, data_dir: str) -> DataFra
     return versioned.read_current(spark, root, TITLE_BASICS)
 
 
+def title_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    loader = DumpLoader(_dump(spark, data_dir), ["title.basics"])
+    loader.report_rejected()
+    return dumps.title_changes(_t(spark, data_dir, "title_basics"), loader.load("title.basics"))
+
+
+def rating_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    loader = DumpLoader(_dump(spark, data_dir), ["title.ratings"])
+    loader.report_rejected()
+    return dumps.rating_history(loader.load("title.ratings"))
+
+
 # --- catalogue questions ----------------------------------------------------------
 
 
@@ -243,6 +255,19 @@ def rated_share_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogue.rated_share_by_type(_t(spark, data_dir, "title_basics"), _t(spark, data_dir, "title_ratings"))
 
 
+def title_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    return movies.title_details(_t(spark, data_dir, "title_basics"), _t(spark, data_dir, "title_ratings"),
+                                _t(spark, data_dir, "title_crew"), _t(spark, data_dir, "name_basics"))
+
+
+def duplicate_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return movies.duplicate_movies(_t(spark, data_dir, "title_basics"), _t(spark, data_dir, "title_crew"))
+
+
+def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return movies.similar_movies(_t(spark, data_dir, "title_basics"), _t(spark, data_dir, "title_crew"))
+
+
 # --- graph, estimates, models -----------------------------------------------------
 
 

@@ -7,7 +7,7 @@ last record of a key is its latest. "Latest per key" is one partially aggregated
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.columns import file_number
@@ -61,6 +61,48 @@ def merge_title_basics(basics: DataFrame, dumped_rows: DataFrame) -> DataFrame:
     return untouched.select(*cols).unionByName(latest)
 
 
+def title_changes(basics: DataFrame, dumped_rows: DataFrame) -> DataFrame:
+    """What the latest dumped record of each title changes in the stored table.
+
+    One row per title and differing column with both values as text; ``is_new`` marks
+    titles that the table lacks. Values are compared with their types, so an empty list
+    differs from null and from a list of one empty item. After ``merge_title_basics``
+    there is no change left.
+    """
+    cols = [f.name for f in TITLE_BASICS.fields if f.name != "tconst"]
+    old = (basics.dropDuplicates(["tconst"])
+           .select("tconst", F.lit(True).alias("stored"), *[F.col(c).alias(f"old_{c}") for c in cols]))
+    both = latest_records(dumped_rows, "tconst").join(old, "tconst", "left")
+
+    def text(c: str) -> Column:
+        return F.array_join(c, ",") if c.endswith("genres") else F.col(c).cast("string")
+
+    changes = F.array(*[F.struct(F.lit(c).alias("column_name"), text(f"old_{c}").alias("old_value"),
+                                 text(c).alias("new_value"), (~F.col(c).eqNullSafe(F.col(f"old_{c}"))).alias("differs"))
+                        for c in cols])
+    return (both.select("tconst", F.col("stored").isNull().alias("is_new"), F.inline(changes)).where("differs")
+            .select("tconst", "column_name", "old_value", "new_value", "is_new"))
+
+
+def rating_history(rating_rows: DataFrame) -> DataFrame:
+    """Each title's ratings over the dumps, as periods in which they stayed the same.
+
+    A dump that lacks the title neither ends nor splits a period. The last period has a
+    null ``until_dump``. Each title is first reduced to one record per dump, so a window
+    holds at most as many rows as there are dumps.
+    """
+    per_dump = last_per_key(
+        rating_rows.select(F.struct("tconst", file_number("file_name").cast("int").alias("dump")).alias("key"),
+                           "line_no", "averageRating", "numVotes"), "key", ["line_no"])
+    records = per_dump.select("key.tconst", F.col("key.dump").alias("from_dump"),
+                              F.struct("averageRating", "numVotes").alias("rating"))
+    in_order = Window.partitionBy("tconst").orderBy("from_dump")
+    starts = (records.withColumn("before", F.lag("rating").over(in_order))
+              .where(~F.col("rating").eqNullSafe(F.col("before"))))
+    return starts.select("tconst", "from_dump", F.lead("from_dump").over(in_order).alias("until_dump"),
+                         "rating.averageRating", "rating.numVotes")
+
+
 def profile_dump_files(dump_lines: DataFrame, status: DataFrame | None = None) -> DataFrame:
     """Per dump kind with files: accepted files, their line count, and the first line
     of the accepted file with the smallest number (null when none is accepted)."""

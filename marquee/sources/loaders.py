@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from marquee.functions.columns import file_kind
 from marquee.operators.joins import join_bounded
 from marquee.schemas import LAYOUTS
-from marquee.session import checkpoint_dir
+from marquee.session import checkpoint_dir, scratch_path
 from marquee.sources.dump import dump_file_status, typed_lines
 
 log = logging.getLogger(__name__)
@@ -71,13 +71,13 @@ class DumpLoader:
                 .select("file_name", "kind", "line_count", "invalid_lines", "first_invalid_line_no"))
 
     def report_rejected(self) -> int:
-        """Log the rejected files; returns how many there are."""
+        """Write the list of rejected files to the shared folder and log where; returns how many there are."""
         rejected = self.rejected_files()
         n = rejected.count()
         if n:
-            for row in rejected.orderBy("file_name").toLocalIterator():
-                log.warning("rejected dump file %s: %d invalid of %d lines, first at line %d",
-                            row.file_name, row.invalid_lines, row.line_count, row.first_invalid_line_no)
+            path = scratch_path(self.dump_lines.sparkSession, "rejected-files")
+            rejected.write.parquet(path)
+            log.warning("%d dump files hold invalid lines and are left out; they are listed in %s", n, path)
         return n
 
     def load(self, kind: str) -> DataFrame:
