@@ -5,7 +5,8 @@ on the person-title incidence table, which is linear in the credits: a title wit
 n people costs n rows, never n * n. Only PageRank needs the person-person edges
 themselves, because a person's degree counts distinct neighbours; those pairs are
 formed inside one crew row at a time, so their number is bounded by the square of
-that row's list length and no grouping key concentrates them.
+that row's list length. All links of one person lie in one partition there, so a
+person with very many partners makes that partition the slowest of each step.
 
 Every loop keeps its state in a checkpointed DataFrame written to the shared
 checkpoint folder, so lineage stays short and a lost executor costs one step. The
