@@ -1,28 +1 @@
 """Scalar column functions: null markers, strict number casts, list splitting and rendering."""
-
-from marquee.functions.columns import (
-    NULL_MARKER,
-    decade_index,
-    decade_start,
-    file_kind,
-    file_number,
-    is_strict_float,
-    is_strict_int,
-    mean32,
-    merge_lists,
-    null_marker,
-    or_empty,
-    or_empty_list,
-    render_line,
-    render_value,
-    split_fields,
-    split_list,
-    strict_float,
-    strict_int,
-)
-
-__all__ = [
-    "NULL_MARKER", "decade_index", "decade_start", "file_kind", "file_number", "is_strict_float",
-    "is_strict_int", "mean32", "merge_lists", "null_marker", "or_empty", "or_empty_list",
-    "render_line", "render_value", "split_fields", "split_list", "strict_float", "strict_int",
-]

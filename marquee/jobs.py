@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marquee.plans import analyses, catalogue, dumps, estimates, graphs, models, movies, report
 from marquee.schemas import LAYOUTS, TITLE_BASICS
-from marquee.session import scratch_path
+from marquee.session import derived_table_path
 from marquee.sources import dump as dump_lines_ops
 from marquee.sources import ingest, versioned
 from marquee.sources.loaders import DumpLoader
-from marquee.sources.tables import read_catalogue, read_table
+from marquee.sources.tables import read_catalogue, read_table, table_path
 
 
 def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -66,26 +66,31 @@ def dump_file_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return dump_lines_ops.dump_file_status(_dump(spark, data_dir))
 
 
-def _ingest(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    """Load one kind's accepted files into a fresh typed table in the shared folder."""
-    path = scratch_path(spark, LAYOUTS[kind].table)
-    return ingest.ingest_dump_kind(spark, _dump(spark, data_dir), kind, path)
+def _ingest(spark: SparkSession, data_dir: str, kind: str, table: str | None) -> DataFrame:
+    """Load one kind's new files into its typed table.
+
+    Without a path for it, the table belongs to the dump lines as they are now: a rerun
+    after a stop finds it again and loads only what is missing.
+    """
+    if table is None:
+        table = derived_table_path(spark, LAYOUTS[kind].table, table_path(data_dir, "dump_lines"))
+    return ingest.ingest_dump_kind(spark, _dump(spark, data_dir), kind, table)
 
 
-def load_title_basics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _ingest(spark, data_dir, "title.basics")
+def load_title_basics(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    return _ingest(spark, data_dir, "title.basics", table)
 
 
-def load_title_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _ingest(spark, data_dir, "title.ratings")
+def load_title_ratings(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    return _ingest(spark, data_dir, "title.ratings", table)
 
 
-def load_title_crew(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _ingest(spark, data_dir, "title.crew")
+def load_title_crew(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    return _ingest(spark, data_dir, "title.crew", table)
 
 
-def load_name_basics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _ingest(spark, data_dir, "name.basics")
+def load_name_basics(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    return _ingest(spark, data_dir, "name.basics", table)
 
 
 def profile_dump_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,13 +128,15 @@ def top_movie_by_decade_genre_latest(spark: SparkSession, data_dir: str) -> Data
                                                   latest_ratings(spark, data_dir))
 
 
-def upsert_title_basics_from_dump(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge accepted title dumps into the title table and commit it as a new version.
+def upsert_title_basics_from_dump(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Merge accepted title dumps into the title table and commit it as its new version.
 
-    The stored title table is version zero; the merged table is written to a fresh
-    versioned table in the shared folder and read back from there.
+    The stored title table is the version before the first. A rerun merges the same
+    records into the current version, which leaves it as it is.
     """
-    root = scratch_path(spark, "title_basics")
+    if root is None:
+        root = derived_table_path(spark, "merged_title_basics", table_path(data_dir, "title_basics"),
+                                  table_path(data_dir, "dump_lines"))
     base = versioned.read_current(spark, root, TITLE_BASICS)
     if base is None:
         base = _t(spark, data_dir, "title_basics")

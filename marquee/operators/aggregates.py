@@ -68,7 +68,3 @@ def last_per_key(df: DataFrame, key: str, order_by: list[str]) -> DataFrame:
     packed = F.struct(*[F.col(c) for c in order_by], *[F.col(c) for c in rest])
     return (df.groupBy(key).agg(F.max(packed).alias("_last"))
             .select(key, *[F.col(f"_last.{c}").alias(c) for c in [*order_by, *rest]]))
-
-
-def sum_if(cond: Column, value: Column) -> Column:
-    return F.sum(F.when(cond, value))

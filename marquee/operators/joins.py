@@ -45,16 +45,3 @@ def join_bounded(big: DataFrame, small: DataFrame, on: str | list[str], how: str
     n = small.count()
     side = F.broadcast(small) if n <= max_rows else small
     return big.join(side, on, how)
-
-
-def lookup_join(left: DataFrame, right: DataFrame, key: str, order_by: list[str],
-                how: str = "inner") -> DataFrame:
-    """Join each left row to the single last right row per key in ``order_by`` order.
-
-    The right side is first reduced to one row per key with a partially aggregated
-    ``max`` over a struct led by the order columns, so a hot key costs one row per
-    map task in the shuffle.
-    """
-    from marquee.operators.aggregates import last_per_key
-
-    return left.join(last_per_key(right, key, order_by), key, how)

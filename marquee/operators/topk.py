@@ -17,8 +17,3 @@ def top_k_per_group(df: DataFrame, keys: list[str], order: list[Column], k: int,
     w = Window.partitionBy(*keys).orderBy(*order)
     return (df.withColumn(rank_col, F.row_number().over(w))
             .where(F.col(rank_col) <= F.lit(int(k))))
-
-
-def sort_by_keys(df: DataFrame, *keys: str | Column) -> DataFrame:
-    """Total ascending sort; string order is by code point (Spark's binary collation)."""
-    return df.orderBy(*keys)

@@ -161,13 +161,14 @@ def profile_table(name: str, df: DataFrame) -> DataFrame:
     """Row count and first record of one table, rendered as a dump line.
 
     The first record is the one with the smallest first column, ties broken by the
-    smallest rendering; null for an empty table. One global partial aggregate.
+    smallest rendering; null for an empty table. The smallest key comes from the key
+    column alone; the other columns are only read and rendered for the rows that have it.
     """
     key = df.columns[0]
-    line = render_line(df.schema)
-    first = F.when(F.col(key).isNotNull(), F.struct(F.col(key).alias("k"), line.alias("r")))
-    return (df.agg(F.count(F.lit(1)).alias("row_count"), F.min(first).alias("_first"))
-            .select(F.lit(name).alias("table_name"), "row_count", F.col("_first.r").alias("first_row")))
+    least = df.agg(F.min(key)).scalar()
+    first = df.where(F.col(key) == least).agg(F.min(render_line(df.schema))).scalar()
+    return (df.agg(F.count(F.lit(1)).alias("row_count"))
+            .select(F.lit(name).alias("table_name"), "row_count", first.alias("first_row")))
 
 
 def profile_tables(tables: dict[str, DataFrame]) -> DataFrame:

@@ -2,8 +2,8 @@
 core questions in one run.
 
 ``catalogue_batch_report`` stacks every result into one (section, item, detail)
-table for display; ``write_batch_report`` writes each result to its own Parquet
-folder for downstream use. Rejected dump files are logged and listed as a section.
+table for display. Each dump is parsed once, into a stored table that all results read.
+Rejected dump files are listed as a section.
 """
 
 from __future__ import annotations
@@ -14,13 +14,15 @@ from pyspark.sql import functions as F
 from marquee.plans import analyses
 from marquee.plans.dumps import DumpAnalyses
 from marquee.schemas import LAYOUTS
+from marquee.scratch import Scratch
 
 
 def report_parts(dump_lines: DataFrame) -> dict[str, DataFrame]:
-    """Every result of the batch report by name, as lazy plans over one loader."""
+    """Every result of the batch report by name, over one loader."""
     run = DumpAnalyses(dump_lines)
     run.loader.report_rejected()
-    tables = {LAYOUTS[k].table: run.table(k) for k in LAYOUTS}
+    scratch = Scratch(dump_lines.sparkSession, "report")
+    tables = {LAYOUTS[k].table: scratch.write(run.table(k)) for k in LAYOUTS}
     return {
         "rejected_files": run.loader.rejected_files(),
         "profile": analyses.profile_tables(tables),
@@ -61,13 +63,3 @@ def catalogue_batch_report(dump_lines: DataFrame) -> DataFrame:
     for r in rows[1:]:
         out = out.unionByName(r)
     return out
-
-
-def write_batch_report(dump_lines: DataFrame, out_dir: str) -> dict[str, str]:
-    """Write each report result to ``<out_dir>/<name>``; returns the paths by name."""
-    paths = {}
-    for name, df in report_parts(dump_lines).items():
-        path = f"{out_dir.rstrip('/')}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        paths[name] = path
-    return paths

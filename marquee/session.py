@@ -11,6 +11,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.adaptive.enabled": "true",
@@ -19,7 +20,7 @@ RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
     "spark.sql.optimizer.windowGroupLimitThreshold": "1000",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -53,3 +54,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unused path in the shared checkpoint folder for one written table."""
     return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def derived_table_path(spark: SparkSession, name: str, *sources: str) -> str:
+    """Where a table that is derived from the stored tables ``sources`` lives.
+
+    Every run finds the same place as long as the sources' files stay as they are, so a job
+    that was stopped goes on with what it has written. Changed sources get a new place.
+    The place is in the folder that holds the sessions' checkpoint folders.
+    """
+    files = spark.read.format("binaryFile").load(list(sources))
+    state = files.agg(F.bit_xor(F.xxhash64("path", "modificationTime", "length")).alias("files")).first().files
+    shared = checkpoint_dir(spark).rstrip("/").rsplit("/", 1)[0]
+    return f"{shared}/{name}-{(state or 0) & (2 ** 64 - 1):016x}"

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from marquee.functions.columns import (
     file_kind,
-    file_number,
     is_strict_float,
     is_strict_int,
     null_marker,
@@ -136,13 +135,3 @@ def typed_lines(lines: DataFrame, kind: str) -> DataFrame:
     return (lines
             .select("file_name", "line_no", fields.alias("_fields"))
             .select("file_name", "line_no", *typed_columns(layout, F.col("_fields"))))
-
-
-def lines_of_kind(dump_lines: DataFrame, kind: str) -> DataFrame:
-    """The lines of dump files of one kind."""
-    return dump_lines.where(file_kind("file_name") == F.lit(kind))
-
-
-def with_file_order(df: DataFrame) -> DataFrame:
-    """Add ``file_seq``, the number in the file name, which orders dump files."""
-    return df.withColumn("file_seq", file_number("file_name"))

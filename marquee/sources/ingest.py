@@ -1,99 +1,124 @@
-"""Writing dump files into typed Parquet tables, each file exactly once.
+"""Loading dump files into Parquet tables, each file exactly once.
 
-A table directory holds the typed rows partitioned by ``file_name`` and a hidden
-``_manifest`` of the files already judged (accepted or rejected, with where a
-rejected file first fails). A run loads only files absent from the manifest:
+A table folder holds three datasets:
 
-1. judge the new files whole (one verdict row per file);
-2. write the rows of the accepted ones, replacing their partitions (dynamic
-   partition overwrite), so a partition half-written by a stopped run is redone;
-3. append the verdicts to the manifest, which marks the files done.
+* ``rows``: what is kept of the accepted files, in one folder per load;
+* ``files``: the verdict on every judged file, with where a rejected one first fails;
+* ``loads``: one row per finished load.
 
-A stop between 2 and 3 only makes the next run rewrite the same partitions, so a
-rerun neither skips nor repeats a file.
+A load takes the files that no finished load has judged, writes their rows and verdicts
+under an id of its own, and then its row in ``loads``, which makes both visible at once.
+What a stopped load has written is never read, and the next load takes its files again, so
+no file is skipped or repeated. The number of files written follows from the amount of
+data, not from the number of dump files.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marquee.functions.columns import file_kind
 from marquee.operators.joins import join_bounded
 from marquee.schemas import LAYOUTS
-from marquee.sources.dump import typed_lines
-from marquee.sources.loaders import file_verdicts, materialize
-
-MANIFEST = "_manifest"
+from marquee.sources.dump import dump_file_status, typed_lines
+from marquee.sources.loaders import materialize
 
-MANIFEST_SCHEMA = T.StructType([
+FILES_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()),
     T.StructField("kind", T.StringType()),
     T.StructField("line_count", T.LongType()),
+    T.StructField("last_line_no", T.IntegerType()),
     T.StructField("invalid_lines", T.LongType()),
     T.StructField("first_invalid_line_no", T.IntegerType()),
     T.StructField("accepted", T.BooleanType()),
 ])
 
+LOAD = T.StructField("load", T.StringType())
+
 
-def table_schema(kind: str) -> T.StructType:
-    """Stored schema of a typed dump table: file position, then the layout's columns."""
-    layout = LAYOUTS[kind]
+def typed_schema(kind: str) -> T.StructType:
+    """File position, then the layout's columns."""
     return T.StructType([T.StructField("file_name", T.StringType()),
-                         T.StructField("line_no", T.IntegerType()), *layout.schema.fields])
+                         T.StructField("line_no", T.IntegerType()), *LAYOUTS[kind].schema.fields])
 
 
-def _read_or_none(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     try:
         return spark.read.schema(schema).parquet(path)
     except AnalysisException as e:
         if e.getCondition() != "PATH_NOT_FOUND":
             raise
-        return None
+        return spark.createDataFrame([], schema)
+
+
+def _read_finished(spark: SparkSession, table_path: str, dataset: str, schema: T.StructType) -> DataFrame:
+    finished = _read(spark, f"{table_path}/loads", T.StructType([LOAD]))
+    stored = _read(spark, f"{table_path}/{dataset}", T.StructType([*schema.fields, LOAD]))
+    return stored.join(finished, LOAD.name, "left_semi").select(*schema.fieldNames())
 
 
-def read_manifest(spark: SparkSession, table_path: str) -> DataFrame:
-    """Verdicts of every file judged so far (a file judged twice appears once)."""
-    df = _read_or_none(spark, f"{table_path}/{MANIFEST}", MANIFEST_SCHEMA)
-    if df is None:
-        return spark.createDataFrame([], MANIFEST_SCHEMA)
-    return df.dropDuplicates(["file_name"])
+def read_rows(spark: SparkSession, table_path: str, schema: T.StructType) -> DataFrame:
+    """The rows of all finished loads."""
+    return _read_finished(spark, table_path, "rows", schema)
 
 
 def read_typed_table(spark: SparkSession, table_path: str, kind: str) -> DataFrame:
     """The typed rows loaded so far, in layout order."""
-    schema = table_schema(kind)
-    df = _read_or_none(spark, table_path, schema)
-    if df is None:
-        return spark.createDataFrame([], schema)
-    return df.select(*schema.fieldNames())
+    return read_rows(spark, table_path, typed_schema(kind))
 
 
-def write_accepted_rows(lines: DataFrame, verdicts: DataFrame, kind: str, table_path: str) -> None:
-    """Write the typed rows of the accepted files among ``verdicts`` (step 2)."""
-    accepted = verdicts.where(F.col("accepted")).select("file_name")
-    rows = typed_lines(join_bounded(lines, accepted, "file_name", "left_semi"), kind)
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("file_name").parquet(table_path))
+def judged_files(spark: SparkSession, table_path: str) -> DataFrame:
+    """The verdict on every file judged so far."""
+    return _read_finished(spark, table_path, "files", FILES_SCHEMA)
 
 
-def ingest_dump_kind(spark: SparkSession, dump_lines: DataFrame, kind: str, table_path: str) -> DataFrame:
-    """Load the not-yet-judged files of one kind into the typed table at table_path.
+def rejected_files(spark: SparkSession, table_path: str) -> DataFrame:
+    """Files recorded as rejected, with their first invalid line."""
+    return judged_files(spark, table_path).where(~F.col("accepted"))
 
-    Returns the whole table as stored after the run.
+
+def _finish(spark: SparkSession, table_path: str, load: str) -> None:
+    spark.range(0, 1, 1, 1).select(F.lit(load).alias(LOAD.name)).write.mode("append").parquet(f"{table_path}/loads")
+
+
+def load_new_files(spark: SparkSession, dump_lines: DataFrame, kind: str, table_path: str,
+                   keep: Callable[[DataFrame], DataFrame] | None = None) -> None:
+    """Load the files of one kind that the table at ``table_path`` has not judged yet.
+
+    ``keep`` turns the typed rows of the accepted files into the rows to store; without it
+    they are stored as they are. Lines of a judged file are ignored when the file has come
+    again whole. A file that arrives in parts would have been judged by its first part
+    alone, so other lines raise ``ValueError``. Without a new file nothing is written.
     """
-    lines = dump_lines.where(F.regexp_extract("file_name", r"\A(.*)\.[0-9]+\.tsv\z", 1) == F.lit(kind))
-    done = read_manifest(spark, table_path).select("file_name")
-    new_lines = lines.join(done, "file_name", "left_anti")
-    verdicts = materialize(file_verdicts(new_lines, [kind]))
-    if verdicts.where(F.col("accepted")).limit(1).count():
-        write_accepted_rows(new_lines, verdicts, kind, table_path)
-    (verdicts.select(*MANIFEST_SCHEMA.fieldNames()).write.mode("append")
-     .parquet(f"{table_path}/{MANIFEST}"))
-    return read_typed_table(spark, table_path, kind)
+    lines = dump_lines.where(file_kind("file_name") == F.lit(kind))
+    extent = [F.count(F.lit(1)).alias("line_count"), F.max("line_no").alias("last_line_no")]
+    arrived = materialize(lines.groupBy("file_name").agg(*extent))
+    judged = judged_files(spark, table_path)
+    known = judged.select("file_name", F.struct("line_count", "last_line_no").alias("known"))
+    in_parts = (arrived.join(known, "file_name")
+                .where(F.struct("line_count", "last_line_no") != F.col("known")).select("file_name").limit(5).collect())
+    if in_parts:
+        raise ValueError("dump files arrived in parts: " + ", ".join(r.file_name for r in in_parts))
+    new_files = materialize(arrived.join(judged, "file_name", "left_anti"))
+    if not new_files.limit(1).count():
+        return
+    load = f"load-{uuid.uuid4().hex}"
+    new_lines = join_bounded(lines, new_files.select("file_name"), "file_name", "left_semi")
+    verdicts = materialize(dump_file_status(new_lines).join(new_files.select("file_name", "last_line_no"), "file_name"))
+    accepted = verdicts.where("accepted").select("file_name")
+    rows = typed_lines(join_bounded(lines, accepted, "file_name", "left_semi"), kind)
+    (keep(rows) if keep else rows).write.parquet(f"{table_path}/rows/{LOAD.name}={load}")
+    verdicts.select(*FILES_SCHEMA.fieldNames()).write.parquet(f"{table_path}/files/{LOAD.name}={load}")
+    _finish(spark, table_path, load)
 
 
-def rejected_files(spark: SparkSession, table_path: str) -> DataFrame:
-    """Files recorded as rejected, with their first invalid line."""
-    return read_manifest(spark, table_path).where(~F.col("accepted"))
+def ingest_dump_kind(spark: SparkSession, dump_lines: DataFrame, kind: str, table_path: str) -> DataFrame:
+    """Load the new files of one kind and return the whole typed table."""
+    load_new_files(spark, dump_lines, kind, table_path)
+    return read_typed_table(spark, table_path, kind)

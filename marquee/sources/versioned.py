@@ -1,49 +1,47 @@
 """A table replaced whole by new versions, for refreshes that rewrite it in place.
 
-Versions live in ``<root>/version=<n>``; ``<root>/_versions`` is an append-only log
-of committed version numbers, written only after a version's data has committed.
-Readers take the highest logged version, so a reader never sees a half-written
-table, and a refresh stopped before its log entry leaves the old version current.
+Every version has a data folder of its own; ``<root>/versions`` is an append-only log of
+the committed ones, written only after a version's data is complete. Readers take the
+highest logged version, so a reader never sees a half-written table, and a refresh
+stopped before its log entry leaves the old version current.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-LOG = "_versions"
-LOG_SCHEMA = T.StructType([T.StructField("version", T.LongType())])
+LOG = "versions"
+LOG_SCHEMA = T.StructType([T.StructField("version", T.LongType()), T.StructField("folder", T.StringType())])
 
 
-def current_version(spark: SparkSession, root: str) -> int | None:
-    """Highest committed version number, or None for a table never written."""
+def current_version(spark: SparkSession, root: str) -> Row | None:
+    """Number and folder of the newest version, or None for a table never written."""
     try:
         log = spark.read.schema(LOG_SCHEMA).parquet(f"{root}/{LOG}")
-        row = log.agg(F.max("version").alias("v")).first()
     except AnalysisException as e:
         if e.getCondition() != "PATH_NOT_FOUND":
             raise
         return None
-    return None if row is None or row.v is None else int(row.v)
+    return log.agg(F.max(F.struct("version", "folder")).alias("newest")).first().newest
 
 
 def read_current(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame | None:
     """The current version's rows, or None when there is none."""
-    v = current_version(spark, root)
-    if v is None:
-        return None
-    return spark.read.schema(schema).parquet(f"{root}/version={v}")
+    newest = current_version(spark, root)
+    return None if newest is None else spark.read.schema(schema).parquet(f"{root}/{newest.folder}")
 
 
 def commit_version(spark: SparkSession, df: DataFrame, root: str) -> int:
-    """Write df as the next version and log it; returns the new version number.
-
-    The data is written before the log entry, so a stop at any point leaves either
-    the old version or the complete new one current.
-    """
-    v = (current_version(spark, root) or 0) + 1
-    df.write.mode("overwrite").parquet(f"{root}/version={v}")
-    spark.createDataFrame([(v,)], LOG_SCHEMA).write.mode("append").parquet(f"{root}/{LOG}")
-    return v
+    """Write df as the next version and log it; returns the new version number."""
+    newest = current_version(spark, root)
+    version = 1 if newest is None else newest.version + 1
+    folder = f"data-{uuid.uuid4().hex}"
+    df.write.parquet(f"{root}/{folder}")
+    entry = spark.range(0, 1, 1, 1).select(F.lit(version).cast("long").alias("version"), F.lit(folder).alias("folder"))
+    entry.write.mode("append").parquet(f"{root}/{LOG}")
+    return version

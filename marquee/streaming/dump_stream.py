@@ -3,21 +3,18 @@
 Dump files land in a folder as Parquet files of dump lines
 ``(line_id, file_name, line_no, line)``; each landed file holds whole dump files,
 so every micro-batch sees every line of the dump files it contains and can judge
-them whole before writing anything. Progress is the stream's checkpoint; the
-state each job keeps is a written table, updated idempotently per file, so a
-micro-batch replayed after a stop changes nothing the first attempt already did:
-
-* title ingest appends accepted files once, through the load manifest;
-* ratings upsert merges a batch's records into a versioned latest-rating table,
-  where the latest record wins by (file number, line), so replays and late
-  arrivals of earlier files leave it unchanged;
-* genre runtime statistics keep per-file partial aggregates, one partition per
-  dump file, overwritten rather than appended, and combine them when read.
+them whole before writing anything. Progress is the stream's checkpoint and the table
+that each job keeps: a load writes a batch's new files once, and a batch replayed after a
+stop finds them judged. A batch costs what its own files cost:
+
+* title ingest appends the rows of accepted files;
+* the ratings upsert appends the latest rating of each title in the batch; reading takes
+  the latest over all batches, by (file number, line), so late files lose to newer ones;
+* genre runtime statistics append partial aggregates, combined when read.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,8 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from marquee.functions.columns import mean32
 from marquee.plans.dumps import latest_ratings
 from marquee.schemas import DUMP_LINES
-from marquee.sources import ingest, versioned
-from marquee.sources.loaders import DumpLoader
+from marquee.sources import ingest
 
 LATEST_SCHEMA = T.StructType([
     T.StructField("tconst", T.StringType()),
@@ -43,7 +39,6 @@ PARTIALS_SCHEMA = T.StructType([
     T.StructField("n", T.LongType()),
     T.StructField("min_runtime", T.IntegerType()),
     T.StructField("max_runtime", T.IntegerType()),
-    T.StructField("file_name", T.StringType()),
 ])
 
 
@@ -69,7 +64,7 @@ def start_title_ingest(spark: SparkSession, landing_dir: str, table_path: str, c
     """Append each accepted title.basics file of the landing folder to a typed table once."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        ingest.ingest_dump_kind(batch.sparkSession, batch, "title.basics", table_path)
+        ingest.load_new_files(batch.sparkSession, batch, "title.basics", table_path)
 
     return _start(read_dump_stream(spark, landing_dir, max_files_per_trigger), handle, checkpoint_path,
                   available_now)
@@ -82,65 +77,48 @@ def title_table(spark: SparkSession, table_path: str) -> DataFrame:
 # --- ratings upsert ---------------------------------------------------------------
 
 
-def merge_latest(current: DataFrame | None, rating_rows: DataFrame) -> DataFrame:
-    """Latest rating per tconst over the current table and new typed rating rows."""
-    new = rating_rows.select(*LATEST_SCHEMA.fieldNames())
-    both = new if current is None else current.select(*LATEST_SCHEMA.fieldNames()).unionByName(new)
-    return latest_ratings(both)
-
-
-def start_ratings_upsert(spark: SparkSession, landing_dir: str, table_root: str, checkpoint_path: str, *,
+def start_ratings_upsert(spark: SparkSession, landing_dir: str, table_path: str, checkpoint_path: str, *,
                          available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Keep the latest rating of each title, merging every accepted ratings file as it lands."""
+    """Keep the latest rating of each title, taking in every accepted ratings file as it lands."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        rows = DumpLoader(batch, ["title.ratings"]).load("title.ratings")
-        current = versioned.read_current(s, table_root, LATEST_SCHEMA)
-        versioned.commit_version(s, merge_latest(current, rows), table_root)
+        ingest.load_new_files(batch.sparkSession, batch, "title.ratings", table_path, keep=latest_ratings)
 
     return _start(read_dump_stream(spark, landing_dir, max_files_per_trigger), handle, checkpoint_path,
                   available_now)
 
 
-def latest_table(spark: SparkSession, table_root: str) -> DataFrame:
-    current = versioned.read_current(spark, table_root, LATEST_SCHEMA)
-    return current if current is not None else spark.createDataFrame([], LATEST_SCHEMA)
+def latest_table(spark: SparkSession, table_path: str) -> DataFrame:
+    return latest_ratings(ingest.read_rows(spark, table_path, LATEST_SCHEMA))
 
 
 # --- running genre statistics -----------------------------------------------------
 
 
 def genre_partials(title_rows: DataFrame) -> DataFrame:
-    """Per (dump file, genre): exact runtime sum, count, minimum and maximum."""
+    """Per genre: exact runtime sum, count, minimum and maximum."""
     rows = title_rows.where(F.col("runtimeMinutes").isNotNull() & F.col("genres").isNotNull())
-    g = rows.select("file_name", F.explode("genres").alias("genre"), "runtimeMinutes")
-    return (g.groupBy("file_name", "genre")
+    g = rows.select(F.explode("genres").alias("genre"), "runtimeMinutes")
+    return (g.groupBy("genre")
             .agg(F.sum(F.col("runtimeMinutes").cast("long")).alias("total"), F.count(F.lit(1)).alias("n"),
-                 F.min("runtimeMinutes").alias("min_runtime"), F.max("runtimeMinutes").alias("max_runtime"))
-            .select(*PARTIALS_SCHEMA.fieldNames()))
+                 F.min("runtimeMinutes").alias("min_runtime"), F.max("runtimeMinutes").alias("max_runtime")))
 
 
 def start_genre_runtime_stats(spark: SparkSession, landing_dir: str, state_path: str, checkpoint_path: str, *,
                               available_now: bool = True,
                               max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Maintain per-file genre runtime partials of accepted title.basics files."""
+    """Keep partial genre runtime statistics of accepted title.basics files."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = DumpLoader(batch, ["title.basics"]).load("title.basics")
-        (genre_partials(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("file_name").parquet(state_path))
+        ingest.load_new_files(batch.sparkSession, batch, "title.basics", state_path, keep=genre_partials)
 
     return _start(read_dump_stream(spark, landing_dir, max_files_per_trigger), handle, checkpoint_path,
                   available_now)
 
 
 def genre_stats_table(spark: SparkSession, state_path: str) -> DataFrame:
-    """Current runtime statistics per genre from the per-file partials."""
-    try:
-        partials = spark.read.schema(PARTIALS_SCHEMA).parquet(state_path)
-    except AnalysisException:
-        partials = spark.createDataFrame([], PARTIALS_SCHEMA)
+    """Current runtime statistics per genre from the partial ones."""
+    partials = ingest.read_rows(spark, state_path, PARTIALS_SCHEMA)
     agg = partials.groupBy("genre").agg(F.sum("total").alias("_t"), F.sum("n").alias("_n"),
                                         F.min("min_runtime").alias("min_runtime"),
                                         F.max("max_runtime").alias("max_runtime"))

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import tempfile
+from pathlib import Path
 
-from pyspark.sql import functions as F
+import pytest
 
+from conftest import sf_dir
+from marquee import jobs
 from marquee.plans.dumps import merge_title_basics
 from marquee.schemas import DUMP_LINES, TITLE_BASICS
 from marquee.sources import dump, ingest, versioned
@@ -53,18 +56,59 @@ def test_edge_typing(spark):
     assert (b.primaryTitle, b.originalTitle, b.genres) == ('"Fir', "", ["Action"])
 
 
-def test_ingest_runs_once_per_file(spark):
+def _stop(*args):
+    raise RuntimeError("stopped")
+
+
+def test_stopped_load_is_repeated_and_finished_one_is_not(spark, monkeypatch):
     lines = _edge_lines(spark)
     path = tempfile.mkdtemp(prefix="ingest-")
-    # A run stopped after writing rows but before recording them is simulated by
-    # writing the rows alone; the full run must then leave each file loaded once.
-    verdicts = dump.dump_file_status(lines.where(F.col("file_name").startswith("title.crew")))
-    ingest.write_accepted_rows(lines, verdicts, "title.crew", path)
-    first = ingest.ingest_dump_kind(spark, lines, "title.crew", path).count()
-    again = ingest.ingest_dump_kind(spark, lines, "title.crew", path).count()
-    assert first == again == 3
-    rejected = [r.file_name for r in ingest.rejected_files(spark, path).collect()]
-    assert rejected == ["title.crew.1.tsv"]
+    with monkeypatch.context() as m:
+        m.setattr(ingest, "_finish", _stop)
+        with pytest.raises(RuntimeError):
+            ingest.ingest_dump_kind(spark, lines, "title.crew", path)
+    assert ingest.read_typed_table(spark, path, "title.crew").count() == 0
+    assert ingest.ingest_dump_kind(spark, lines, "title.crew", path).count() == 3
+    written = sorted(Path(path).rglob("*.parquet"))
+    assert ingest.ingest_dump_kind(spark, lines, "title.crew", path).count() == 3
+    assert sorted(Path(path).rglob("*.parquet")) == written
+    assert [r.file_name for r in ingest.rejected_files(spark, path).collect()] == ["title.crew.1.tsv"]
+
+
+def test_file_in_parts_is_refused(spark):
+    # Made-up ratings: one file of ten lines that arrives in two halves.
+    rows = [(i, "title.ratings.7.tsv", i, f"t{i}\t7.5\t10") for i in range(1, 11)]
+    path = tempfile.mkdtemp(prefix="ingest-")
+    ingest.load_new_files(spark, spark.createDataFrame(rows[:5], DUMP_LINES), "title.ratings", path)
+    with pytest.raises(ValueError, match="title.ratings.7.tsv"):
+        ingest.load_new_files(spark, spark.createDataFrame(rows[5:], DUMP_LINES), "title.ratings", path)
+
+
+def test_files_written_follow_the_data(spark):
+    # Made-up ratings: forty dump files of one line each, in two partitions.
+    rows = [(i, f"title.ratings.{i}.tsv", 1, f"t{i}\t7.5\t10") for i in range(40)]
+    path = tempfile.mkdtemp(prefix="ingest-")
+    lines = spark.createDataFrame(rows, DUMP_LINES).coalesce(2)
+    assert ingest.ingest_dump_kind(spark, lines, "title.ratings", path).count() == 40
+    assert len(list(Path(path, "rows").rglob("*.parquet"))) <= 2
+
+
+def test_rerun_of_a_load_job_finds_its_table(spark, data_root, monkeypatch):
+    d = sf_dir(data_root, "sf0.001")
+    first = jobs.load_title_ratings(spark, d)
+    want = first.count()
+    monkeypatch.setattr(ingest, "_finish", _stop)
+    again = jobs.load_title_ratings(spark, d)
+    assert sorted(again.inputFiles()) == sorted(first.inputFiles())
+    assert again.count() == want > 0
+
+
+def test_rerun_of_the_title_merge_gives_the_same_table(spark, data_root, monkeypatch):
+    d = sf_dir(data_root, "sf0.001")
+    first = jobs.upsert_title_basics_from_dump(spark, d)
+    monkeypatch.setattr(jobs, "_t", _stop)  # the stored table is only the start of the first run
+    again = jobs.upsert_title_basics_from_dump(spark, d)
+    assert first.exceptAll(again).count() == again.exceptAll(first).count() == 0
 
 
 def test_versioned_merge_rerun(spark):
