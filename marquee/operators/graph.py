@@ -5,8 +5,7 @@ on the person-title incidence table, which is linear in the credits: a title wit
 n people costs n rows, never n * n. Only PageRank needs the person-person edges
 themselves, because a person's degree counts distinct neighbours; those pairs are
 formed inside one crew row at a time, so their number is bounded by the square of
-that row's list length. All links of one person lie in one partition there, so a
-person with very many partners makes that partition the slowest of each step.
+that row's list length.
 
 Every loop keeps its state in a checkpointed DataFrame written to the shared
 checkpoint folder, so lineage stays short and a lost executor costs one step. The
@@ -16,9 +15,9 @@ whether to go on.
 
 from __future__ import annotations
 
-from contextlib import contextmanager
+import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.scratch import Scratch
@@ -102,87 +101,68 @@ def hop_distances(inc: DataFrame, source: str, node: str = "nconst", group: str
     return hops
 
 
-def row_pairs(ids: str) -> F.Column:
-    """All ordered pairs (a, b) of different items of one row's distinct id list."""
-    return F.flatten(F.transform(ids, lambda a: F.transform(
-        F.filter(ids, lambda b: b != a), lambda b: F.struct(a.alias("src"), b.alias("dst")))))
-
-
 def page_rank(nodes: DataFrame, edges: DataFrame, node: str = "nconst", damping: float = 0.85,
               tol: float = 1e-13, steps_per_job: int = 10) -> DataFrame:
     """PageRank with uniform teleport and dangling mass spread evenly over all nodes.
 
-    ``edges`` holds each undirected link once in each direction as (src, dst).
+    ``edges`` holds each undirected link once in each direction as (src, dst). Returns
+    ``node, rank`` with ranks summing to 1; the errors of all ranks sum to at most tol.
 
-    With P the column-stochastic walk over linked nodes, the rank vector is
-    r = c * 1 + d * P r, where the teleport-plus-dangling share c is the same for
-    every node. Hence r = x / sum(x) for x = 1 + d * P x, which needs no global
-    value inside a step: steps chain inside one job, and only every
-    ``steps_per_job`` steps is x checkpointed and compared with the previous
-    checkpoint. Within a connected group x sums to size / (1 - d) exactly, which is
-    the starting value. It stops once the bound on the remaining error of all
-    ranks together is below tol. Returns ``node, rank`` with ranks summing to 1.
+    With P the walk over linked nodes, the rank vector is x / sum(x) for x = 1 + d * P x.
+    Links go both ways, so the eigenvalues of P are real and lie within 1 of zero. Chebyshev
+    iteration then takes about a third of the steps of repeated walks, needs no global value
+    inside a step, and bounds its error in advance, which fixes the number of steps.
 
-    Edges and the state are hash-partitioned alike on the node id, so a step
-    shuffles only partially summed shares.
+    The links of a node with many of them are cut into slices, each at most about an eighth
+    of an average partition, and every slice gets the node's share. So all partitions hold
+    about as many links, whatever the largest degree, and a step shuffles only shares. Each
+    node also has a link to itself, which carries its own values to the next step.
     """
     spark = nodes.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    nodes = _persist(nodes.select(node).distinct())
-    n = nodes.count()
-    if n == 0:
-        return nodes.withColumn("rank", F.lit(0.0).cast("double"))
-    edges = _persist(edges.select(F.col("src").alias(node), "dst").repartition(parts, node))
-    deg = edges.groupBy(node).agg(F.count(F.lit(1)).alias("deg"))
-    static = _persist(nodes.join(deg, node, "left")
-                      .select(node, F.coalesce("deg", F.lit(0)).alias("deg")).repartition(parts, node))
+    loop, results = Scratch(_loop_session(spark, parts), "rank"), Scratch(spark, "rank")
+    nodes = results.write(nodes.select(node).distinct())
+    if not nodes.limit(1).count():
+        return nodes.select(node, F.lit(0.0).alias("rank"))
+    links = results.write(edges.select(F.col("src").alias(node), "dst"))
+    n_links = links.count()
+    slices = F.greatest(F.ceil(F.col("deg") / (n_links // (8 * parts) + 1)), F.lit(1))
+    degrees = results.write(links.groupBy(node).agg(F.count(F.lit(1)).alias("deg")))
+    sliced = loop.write(
+        links.join(degrees, node).select(node, F.pmod(F.xxhash64("dst"), slices).alias("slice"), "dst", F.lit(False).alias("own"))
+        .unionByName(nodes.select(node, F.lit(0).cast("long").alias("slice"), F.col(node).alias("dst"), F.lit(True).alias("own"))))
+    sliced = _persist(sliced.repartition(parts, node, "slice").sortWithinPartitions(node, "slice"))
     d = float(damping)
-    x = _persist(static.select(node, "deg", F.lit(1.0 / (1.0 - d)).alias("x")))
-    with _static_planning(spark):
-        total = _power_steps(x, static, edges, node, d, n, tol, steps_per_job)
-        x, total = total
-    return x.select(node, (F.col("x") / F.lit(total)).alias("rank"))
-
-
-@contextmanager
-def _static_planning(spark):
-    """Plan a fixed-shape loop once per job instead of re-planning after every stage.
-
-    Each step's shape never changes and its join is co-partitioned by construction,
-    so adaptive re-planning of a long chain of stages only adds driver time.
+    start = F.when(F.col("deg") > 0, 1.0 / (1.0 - d)).otherwise(1.0)
+    x = loop.write(nodes.join(degrees, node, "left").withColumn("deg", F.coalesce("deg", F.lit(0)))
+                   .select(node, "deg", start.alias("x"), start.alias("before")))
+    # The error shrinks by this factor a step; at first it is at most 4 * sqrt(links) of the total.
+    shrink = d / (1.0 + math.sqrt(1.0 - d * d))
+    weight = 1.0
+    for step in range(1, math.ceil(math.log(4.0 * math.sqrt(n_links + 1) / tol) / -math.log(shrink)) + 1):
+        if step > 1:
+            weight = 1.0 / (1.0 - d * d * weight / (2.0 if step == 2 else 4.0))
+        shares = x.select("*", (F.col("x") / F.greatest("deg", F.lit(1))).alias("share"),
+                          F.explode(F.sequence(F.lit(0).cast("long"), slices - 1)).alias("slice"))
+        x = (sliced.join(shares, [node, "slice"]).groupBy(F.col("dst").alias(node))
+             .agg(F.sum(F.when(F.col("own"), 0.0).otherwise(F.col("share"))).alias("inc"),
+                  *[F.max(F.when(F.col("own"), F.col(c))).alias(c) for c in ("deg", "x", "before")])
+             .select(node, "deg", (F.lit(weight) * (F.lit(1.0) + F.lit(d) * F.col("inc") - F.col("before"))
+                                   + F.col("before")).alias("x"), F.col("x").alias("before")))
+        if step % steps_per_job == 0:
+            x = _persist(x)
+    x = results.write(x.select(node, "x"))
+    return x.select(node, (F.col("x") / F.lit(x.agg(F.sum("x")).first()[0])).alias("rank"))
+
+
+def _loop_session(spark: SparkSession, parts: int) -> SparkSession:
+    """A session of the same application that plans a loop once per job.
+
+    The steps have a fixed shape and even partitions, so re-planning a long chain of stages
+    after each of them only adds time. The caller's own settings stay as they are.
     """
-    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.join.preferSortMergeJoin": "false"}
-    before = {k: spark.conf.get(k) for k in settings}
-    for k, v in settings.items():
-        spark.conf.set(k, v)
-    try:
-        yield
-    finally:
-        for k, v in before.items():
-            spark.conf.set(k, v)
-
-
-def _power_steps(x, static, edges, node, d, n, tol, steps_per_job):
-    shrink = d ** steps_per_job
-    total = n / (1.0 - d)
-    done = 0
-    while True:
-        y = x
-        for _ in range(steps_per_job):
-            share = y.where(F.col("deg") > 0).select(node, (F.col("x") / F.col("deg")).alias("share"))
-            incoming = edges.join(share, node).groupBy(F.col("dst").alias(node)).agg(F.sum("share").alias("inc"))
-            y = (static.join(incoming, node, "left")
-                 .select(node, "deg", (F.lit(1.0) + F.lit(d) * F.coalesce("inc", F.lit(0.0))).alias("x")))
-        y = _persist(y)
-        stats = (y.join(x.select(node, F.col("x").alias("_prev")), node)
-                 .agg(F.sum(F.abs(F.col("x") - F.col("_prev"))).alias("change"),
-                      F.sum("x").alias("total")).first())
-        x = y
-        total = stats.total
-        # The walk shrinks the sum of changes, so the remaining error of all ranks together
-        # is at most change * shrink / (1 - shrink), and at most d to the number of steps
-        # times the largest distance from the start, twice the sum.
-        done += steps_per_job
-        if min(stats.change * shrink / (1.0 - shrink) / total, 2.0 * d ** done) < tol:
-            break
-    return x, total
+    session = spark.newSession()
+    for key, value in {"spark.sql.shuffle.partitions": str(parts), "spark.sql.adaptive.enabled": "false",
+                       "spark.sql.join.preferSortMergeJoin": "false"}.items():
+        session.conf.set(key, value)
+    return session

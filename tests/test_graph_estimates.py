@@ -93,10 +93,7 @@ def test_page_rank(spark, data_root, folder):
         for b in nbrs:
             m[idx[b], idx[a]] = 1.0 / len(nbrs)
     dangling = np.array([1.0 if not adj[v] else 0.0 for v in ids])
-    g = d * (m + np.outer(np.ones(n), dangling) / n) + (1 - d) / n
-    w, vecs = np.linalg.eig(g)
-    r = np.real(vecs[:, np.argmin(np.abs(w - 1))])
-    r = r / r.sum()
+    r = np.linalg.solve(np.eye(n) - d * (m + np.outer(np.ones(n), dangling) / n), np.full(n, (1 - d) / n))
     got = {row.nconst: row.rank for row in jobs.collaboration_rank(spark, sf_dir(data_root, folder)).collect()}
     assert set(got) == set(ids)
     assert abs(sum(got.values()) - 1.0) < 1e-9
