@@ -17,6 +17,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import cache
 from hashlib import blake2b
+from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
@@ -29,13 +30,20 @@ from marquee.scratch import Scratch
 
 GRAM_WORDS = 4
 THRESHOLD_PERCENT = 85
-BANDS, BAND_ROWS = 32, 4
+BAND_ROWS = 4
+#: Probability with which a pair at the threshold may share no min-hash key.
+MISSED = 1e-10
 BLOCK_GRAMS = 1_500_000
 
 
 @cache
-def _factors() -> np.ndarray:
-    return np.random.default_rng(7).integers(0, 2 ** 63, size=BANDS * BAND_ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+def _factors(bands: int) -> np.ndarray:
+    return np.random.default_rng(7).integers(0, 2 ** 63, size=bands * BAND_ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+
+
+def band_count(percent: int) -> int:
+    """Min-hash keys that a document needs to meet all that are similar by ``percent``."""
+    return ceil(log(MISSED) / log(1 - (percent / 100) ** BAND_ROWS)) if percent < 100 else 1
 
 
 def gram_set(text: bytes, words: int = GRAM_WORDS) -> np.ndarray:
@@ -51,19 +59,19 @@ def set_key(grams: np.ndarray) -> bytes:
     return blake2b(grams.tobytes(), digest_size=16).digest()
 
 
-def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    factors = _factors()
+def _signatures(batches: Iterator[pa.RecordBatch], words: int, count: int) -> Iterator[pa.RecordBatch]:
+    factors = _factors(count)
     for batch in batches:
         sizes, keys, bands = [], [], []
         for text in batch.column(1):
-            grams = gram_set(text.as_py())
+            grams = gram_set(text.as_py(), words)
             sizes.append(len(grams))
             keys.append(set_key(grams) if len(grams) else None)
             least = np.full(len(factors), 2 ** 64 - 1, dtype=np.uint64)
             for at in range(0, len(grams), 4096):
                 least = np.minimum(least, mixed(factors[:, None] * grams[None, at:at + 4096]).min(axis=1))
-            key = np.arange(BANDS, dtype=np.uint64)
-            for part in least.reshape(BAND_ROWS, BANDS):
+            key = np.arange(count, dtype=np.uint64)
+            for part in least.reshape(BAND_ROWS, count):
                 key = mixed(key * BASE + part)
             bands.append(key.view(np.int64) if len(grams) else [])
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()),
@@ -150,21 +158,23 @@ def linked_groups(sets: list[np.ndarray], percent: int = THRESHOLD_PERCENT) -> n
     return result
 
 
-def _search(table: pa.Table) -> pa.Table:
+def _search(table: pa.Table, words: int, percent: int) -> pa.Table:
     ids, keys = table.column("id"), table.column("key").to_pylist()
-    sets = [gram_set(t.as_py()) for t in table.column("text")]
+    sets = [gram_set(t.as_py(), words) for t in table.column("text")]
     # An id may belong to several texts; only the one that was chosen has the key.
     chosen = [i for i, s in enumerate(sets) if set_key(s) == keys[i]]
-    groups = linked_groups([sets[i] for i in chosen]) if len(chosen) > 1 else np.zeros(len(chosen), dtype=np.int64)
+    groups = linked_groups([sets[i] for i in chosen], percent) if len(chosen) > 1 else np.zeros(len(chosen), dtype=np.int64)
     where = np.array(chosen, dtype=np.int64)
     return pa.table({"a": ids.take(pa.array(where)), "b": ids.take(pa.array(where[groups]))})
 
 
-def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = GRAM_WORDS,
+                      percent: int = THRESHOLD_PERCENT) -> DataFrame:
     """The component of linked documents that each row belongs to.
 
-    Returns ``id_col, n_shingles, component_id``, one row per input row: the number of
-    distinct runs of four words, and the smallest id that links reach. A text with fewer
+    Documents are linked when the Jaccard similarity of their sets of runs of ``words`` words
+    reaches ``percent``. Returns ``id_col, n_shingles, component_id``, one row per input row:
+    the number of distinct runs, and the smallest id that links reach. A text with fewer
     words is one run; null texts and those without a word have none and are linked with
     nothing. Ids are integers. Rows that repeat an id stay rows of their own. A row with a
     null id only takes part through its equals; without any that has an id, its component
@@ -172,7 +182,8 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """
     scratch = Scratch(docs.sparkSession, "similar")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
-    rows = scratch.write(texts.mapInArrow(_signatures, "id long, n long, key binary, bands array<long>"))
+    bands = band_count(percent)
+    rows = scratch.write(texts.mapInArrow(lambda batches: _signatures(batches, words, bands), "id long, n long, key binary, bands array<long>"))
     classes = scratch.write(rows.where("n > 0").groupBy("key")
                             .agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("bands").alias("bands"))
                             .where("id is not null"))
@@ -193,7 +204,8 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     tasks = (texts.join(dealt.select("id", "key", "pack", "block", "blocks"), "id")
              .select("id", "key", "text", "pack", "block", partner)
              .withColumn("i", F.least("block", "other")).withColumn("j", F.greatest("block", "other")))
-    links = tasks.select("id", "key", "text", "pack", "i", "j").groupBy("pack", "i", "j").applyInArrow(_search, "a long, b long")
+    links = (tasks.select("id", "key", "text", "pack", "i", "j").groupBy("pack", "i", "j")
+             .applyInArrow(lambda table: _search(table, words, percent), "a long, b long"))
     linked = component_labels(links.distinct())
 
     named = scratch.write(classes.select("key", "id").join(linked.withColumnRenamed("node", "id"), "id", "left")
@@ -203,11 +215,12 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                     F.when(F.col("n") == 0, F.col("id")).otherwise(F.col("component_id")).alias("component_id")))
 
 
-def drop_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def drop_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = GRAM_WORDS,
+                 percent: int = THRESHOLD_PERCENT) -> DataFrame:
     """One document of each component of linked ones, the one with the smallest id.
 
     Rows that share an id stay or go together; rows with a null id go when an equal has one.
     """
-    found = similar_documents(docs, id_col, text_col)
+    found = similar_documents(docs, id_col, text_col, words, percent)
     first = found.where(F.col(id_col).eqNullSafe(F.col("component_id"))).select(F.col(id_col).alias("_id")).distinct()
     return docs.join(first, F.col(id_col).eqNullSafe(F.col("_id")), "left_semi")

@@ -78,7 +78,7 @@ def token_ids(spark: SparkSession, folder: str, tokenizer_dir: str | None = None
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Group documents that share most of their runs of four words."""
-    return jaccard_join.similar_documents(_read(spark, folder, "documents"))
+    return jaccard_join.similar_documents(_read(spark, folder, "documents"), words=4, percent=85)
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,6 +13,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from marquee.llm import (bpe, chat, exact_dedup, jaccard_join, language_id, mixing, quality, sharding,
                          substring_dedup, vector_search)
 
@@ -151,6 +152,15 @@ def test_similar_documents_match_all_pairs(docs):
     assert _by_id(jaccard_join.similar_documents(docs)) == {i: (len(s), component[i]) for i, s in enumerate(sets)}
 
 
+def test_near_copies_go_at_the_threshold_of_the_corpus_pipeline(spark):
+    words = [f"w{i}" for i in range(104)]
+    # 82 of 100 runs of five words are shared, then 79 of 100.
+    texts = [" ".join(words[:86]), " ".join(words), " ".join(f"x{w}" for w in words[:83]), " ".join(f"x{w}" for w in words)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_near_copies(spark, df, "").collect()) == [0, 2, 3]
+    assert len(_by_id(jaccard_join.drop_similar(df))) == 4
+
+
 def test_search_counts_long_lists_too():
     """Sets that share most elements with all others, so that nearly every list is long."""
     rng = np.random.default_rng(2)
