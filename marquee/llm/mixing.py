@@ -1,6 +1,7 @@
 """Mixing sources to target weights by Sainte-Lague apportionment.
 
-The mix is a fixed number of blocks of equally many words. Blocks go to sources one by one,
+The mix is a row of blocks of equally many words, by default of one word each, so that even
+the smallest source gets its target to the nearest word. Blocks go to sources one by one,
 each to the source with the highest quotient target / (2 * blocks it has + 1), so every run
 of blocks holds the sources in the target proportions; the runs become the mix's shards. A
 source then fills its blocks from its documents in a seeded order, starting over when it has
@@ -15,7 +16,6 @@ from pyspark.sql import functions as F
 from marquee.llm.ordering import spread, with_start
 from marquee.scratch import Scratch
 
-BLOCKS = 16_384
 SHARDS = 16
 MAX_REPEATS = 3
 WORDS = r"[^\x20\x09-\x0D]+"
@@ -48,23 +48,31 @@ def source_targets(sizes: DataFrame, weights: list[int], max_repeats: int = MAX_
     return shared.select("source", "source_size", F.coalesce(target, F.lit(0.0)).alias("target"))
 
 
-def block_quotas(targets: DataFrame, blocks: int = BLOCKS, shards: int = SHARDS) -> DataFrame:
+def block_quotas(targets: DataFrame, blocks: int | None = None, shards: int = SHARDS) -> DataFrame:
     """Blocks per shard and source by highest quotients: ``source, shard, quota``.
 
-    A source can't win more than ``ceil(target * (blocks + n / 2) / total + 1 / 2)`` blocks
-    among n sources, so no more quotients than those are formed. Equal quotients go to the
-    source that comes first by code point.
+    Without ``blocks`` there is one for each word of the targets. Among n sources, one with
+    the share p of all targets wins at least ``p * (blocks - n / 2) - 1 / 2`` blocks and at most
+    ``p * (blocks + n / 2) + 1 / 2``, so only the quotients between the two are formed. Equal
+    quotients go to the source that comes first by code point.
     """
-    whole = Window.partitionBy()
-    share = F.col("target") / F.sum("target").over(whole)
-    seats = F.ceil(share * (F.lit(blocks) + F.count(F.lit(1)).over(whole) / 2) + 0.5).cast("int")
-    quotients = (targets.where("target > 0").select("source", "target", seats.alias("seats"))
-                 .select("source", "target", F.explode(F.sequence(F.lit(0), F.col("seats") - 1)).alias("had"))
-                 .withColumn("quotient", F.col("target") / (2 * F.col("had") + 1)))
-    by_quotient = Window.orderBy(F.desc("quotient"), F.col("source").isNull(), "source")
-    return (quotients.withColumn("turn", F.row_number().over(by_quotient) - 1).where(F.col("turn") < blocks)
-            .groupBy("source", F.expr(f"cast(turn * {shards} div {blocks} as int)").alias("shard"))
-            .agg(F.count(F.lit(1)).alias("quota")))
+    whole, so_far = Window.partitionBy(), Window.partitionBy("shard")
+    count = F.round(F.sum("target").over(whole)).cast("long") if blocks is None else F.lit(blocks).cast("long")
+    shared = (targets.where("target > 0")
+              .select("source", "target", (F.col("target") / F.sum("target").over(whole)).alias("share"),
+                      (F.count(F.lit(1)).over(whole) / 2).alias("half"), count.alias("blocks"))
+              .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+              .withColumn("end", F.expr(f"((shard + 1) * blocks + {shards - 1}) div {shards}"))
+              .withColumn("sure", F.greatest(F.lit(0), F.floor(F.expr("share * (end - half) - 0.5"))))
+              .withColumn("most", F.ceil(F.expr("share * (end + half) + 0.5")))
+              .withColumn("open", F.col("end") - F.sum("sure").over(so_far)))
+    by_quotient = so_far.orderBy(F.desc("quotient"), F.col("source").isNull(), "source")
+    won = (shared.withColumn("had", F.explode(F.expr("sequence(sure, most - 1)")))
+           .withColumn("quotient", F.col("target") / (2 * F.col("had") + 1))
+           .withColumn("turn", F.row_number().over(by_quotient))
+           .groupBy("source", "shard").agg((F.first("sure") + F.count_if(F.col("turn") <= F.col("open"))).alias("total")))
+    before = F.lag("total", 1, 0).over(Window.partitionBy("source").orderBy("shard"))
+    return won.select("source", "shard", (F.col("total") - before).alias("quota")).where("quota > 0")
 
 
 def word_count(text: Column) -> Column:
@@ -73,7 +81,7 @@ def word_count(text: Column) -> Column:
 
 
 def mix(docs: DataFrame, weights: list[int], id_col: str = "doc_id", text_col: str = "text",
-        source_col: str = "source", blocks: int = BLOCKS, shards: int = SHARDS, seed: int = 0) -> DataFrame:
+        source_col: str = "source", seed: int = 0) -> DataFrame:
     """How many words of each document the mix takes, repeats counted.
 
     Returns ``id_col, size, source_size, target, taken``, one row per input row. All but two
@@ -90,12 +98,9 @@ def mix(docs: DataFrame, weights: list[int], id_col: str = "doc_id", text_col: s
     sizes = rows.groupBy("key").agg(F.sum("size").alias("source_size"))
     source = F.when(F.col("key") != "", F.expr("substring(key, 2)"))
     targets = source_targets(sizes.select(source.alias("source"), "source_size"), weights)
-    quotas = block_quotas(targets, blocks, shards).groupBy("source").agg(F.sum("quota").alias("quota"))
-    total = F.sum("source_size").over(Window.partitionBy())
-    plan = (targets.withColumn("total", total).join(quotas.withColumnRenamed("source", "of"),
-                                                    F.col("source").eqNullSafe(F.col("of")), "left")
-            .withColumn("words", F.least(F.round(F.coalesce("quota", F.lit(0)) * F.col("total") / blocks).cast("long"),
-                                         F.col("source_size") * MAX_REPEATS))
+    quotas = block_quotas(targets, shards=1).select(F.col("source").alias("of"), "quota")
+    plan = (targets.join(quotas, F.col("source").eqNullSafe(F.col("of")), "left")
+            .withColumn("words", F.least(F.coalesce("quota", F.lit(0)), F.col("source_size") * MAX_REPEATS))
             .select(F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("key"), "source_size", "target", "words"))
     placed = with_start(rows, ["key"], ["part"], ["id", "size"], "size")
     rest = F.expr("words % source_size")

@@ -116,6 +116,14 @@ def test_mix_meets_targets_shared_round_by_round(docs):
     assert taken == sum(r.taken for r in found)
 
 
+def test_a_tiny_source_beside_a_huge_one_meets_its_target(spark):
+    rows = [(i, "word " * 20_000, "huge") for i in range(20)] + [(20, "one two", "tiny"), (21, "one", None)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = _by_id(mixing.mix(df, [5, 2, 1]))
+    assert found[20] == (2, 2, 6.0, 6) and found[21] == (1, 1, 3.0, 3)
+    assert sum(taken for *_, taken in found.values()) == 400_003
+
+
 def test_blocks_go_to_the_highest_quotients(spark):
     targets = spark.createDataFrame([("a", 53.0), ("b", 24.0), (None, 23.0)], "source string, target double")
     seats, quota = {"a": 0, "b": 0, None: 0}, {"a": 53.0, "b": 24.0, None: 23.0}
@@ -126,6 +134,15 @@ def test_blocks_go_to_the_highest_quotients(spark):
     assert [sum(r.quota for r in found if r.shard == s) for s in (0, 1)] == [5, 5]
 
 
+def test_many_blocks_go_to_the_highest_quotients(spark):
+    quota = {f"s{i:02}": float(1 + i ** 3) for i in range(30)}
+    seats = dict.fromkeys(quota, 0)
+    for _ in range(3000):
+        seats[max(seats, key=lambda s: quota[s] / (2 * seats[s] + 1))] += 1
+    found = mixing.block_quotas(spark.createDataFrame(list(quota.items()), "source string, target double"), 3000, 7).collect()
+    assert {s: sum(r.quota for r in found if r.source == s) for s in seats} == seats
+
+
 def test_ids_equal_those_of_single_texts_and_decode_to_them(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     ranks = bpe.read_ranks(path)
