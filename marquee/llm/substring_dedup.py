@@ -8,7 +8,10 @@ The references are the corpus itself, so they can't be sent to every task. Inste
 references meet: every window of ``length`` words is represented by the least hash among its
 runs of four words, its anchor, and equal windows have equal anchors. Only stretches of text
 whose anchor occurs in two documents are kept, equal stretches are reduced to one, and each
-anchor belongs to one shard. A shard's automaton holds a bounded number of stretches.
+anchor belongs to one shard. Stretches at the edge of a common line hold words of their own
+around it, so an anchor in very many places could gather them all; its stretches are cut into
+single windows, which go to shards by their words. No automaton holds more than twice
+``SHARD_STRETCHES`` stretches, whatever the corpus repeats.
 """
 
 from __future__ import annotations
@@ -127,54 +130,74 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [np.unique(_stretches(t.as_py(), length)[0]) for t in batch.column(1)]
-            ids = np.repeat(batch.column(0).to_numpy(), [len(f) for f in found])
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found)), pa.array(ids)], names=["anchor", "id"])
+            found = [np.unique(_stretches(t.as_py(), length)[0], return_counts=True) for t in batch.column(1)]
+            ids = np.repeat(batch.column(0).to_numpy(), [len(f) for f, _ in found])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([f for f, _ in found])), pa.array(ids),
+                                              pa.array(np.concatenate([n for _, n in found]))], names=["anchor", "id", "n"])
 
-    repeated = (rows.select("id", "text").mapInArrow(anchors, "anchor long, id long")
-                .groupBy("anchor").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last"))
+    repeated = (rows.select("id", "text").mapInArrow(anchors, "anchor long, id long, n long").groupBy("anchor")
+                .agg(F.min("id").alias("first"), F.max("id").alias("last"), F.sum("n").alias("n")).where("first < last"))
     place = F.col("anchor").bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
+    bit = F.expr("shiftleft(1L, cast(anchor & 63 as int))")
     slots = (repeated.groupBy(F.shiftright(place, 6).cast("int").alias("slot"))
-             .agg(F.bit_or(F.expr("shiftleft(1L, cast(anchor & 63 as int))")).alias("bits")).toArrow())
-    bits = np.zeros(1 << (FILTER_BITS - 6), dtype=np.int64)
-    bits[slots.column("slot").to_numpy()] = slots.column("bits").to_numpy()
+             .agg(F.bit_or(bit).alias("bits"), F.bit_or(F.when(F.col("n") > SHARD_STRETCHES, bit).otherwise(F.lit(0))).alias("common"))
+             .toArrow())
+    bits = np.zeros((2, 1 << (FILTER_BITS - 6)), dtype=np.int64)
+    for row, name in zip(bits, ("bits", "common")):
+        row[slots.column("slot").to_numpy()] = slots.column(name).to_numpy()
     shared = spark.sparkContext.broadcast(bits)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at, anchor, first, words = [], [], [], []
+            at, anchor, first, words, apart = [], [], [], [], []
             for row, value in enumerate(batch.column(2)):
                 data = value.as_py()
                 own, starts, ends = _stretches(data, length)
                 spot = own & ((1 << FILTER_BITS) - 1)
-                maybe = np.flatnonzero((shared.value[spot >> 6] >> (spot & 63)) & 1)
+                repeats, common = (shared.value[:, spot >> 6] >> (spot & 63)) & 1
+                maybe = np.flatnonzero(repeats)
                 if len(maybe):
+                    own, starts, ends, common = own[maybe], starts[maybe], ends[maybe], common[maybe]
+                    if common.any():  # one row for each window of a common anchor
+                        pieces = np.where(common, ends - starts, 1)
+                        own, common, last = np.repeat(own, pieces), np.repeat(common, pieces), np.repeat(ends, pieces)
+                        starts = np.repeat(starts, pieces) + np.arange(len(own)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+                        ends = np.where(common, starts + 1, last)
                     split = data.split()
-                    at += [row] * len(maybe)
-                    anchor += own[maybe].tolist()
-                    first += starts[maybe].tolist()
-                    words += [b" ".join(split[s:e + length - 1]) for s, e in zip(starts[maybe], ends[maybe])]
+                    at += [row] * len(own)
+                    anchor += own.tolist()
+                    first += starts.tolist()
+                    words += [b" ".join(split[s:e + length - 1]) for s, e in zip(starts, ends)]
+                    apart += common.astype(bool).tolist()
             origin = pa.array(at, pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(origin), batch.column(1).take(origin), pa.array(anchor, pa.int64()),
-                 pa.array(first, pa.int32()), pa.array(words, pa.binary())], names=["id", "print", "anchor", "at", "words"])
+                 pa.array(first, pa.int32()), pa.array(words, pa.binary()), pa.array(apart, pa.bool_())],
+                names=["id", "print", "anchor", "at", "words", "apart"])
 
-    found = scratch.write(rows.mapInArrow(cut, "id long, print long, anchor long, at int, words binary")
+    found = scratch.write(rows.mapInArrow(cut, "id long, print long, anchor long, at int, words binary, apart boolean")
                           .withColumn("stretch", F.xxhash64("words")))
-    distinct = found.groupBy("anchor", "stretch", "words").agg(F.min("id").alias("owner"))
+    distinct = (found.groupBy("anchor", "stretch", "words", "apart").agg(F.min("id").alias("owner"))
+                .withColumn("meet", F.xxhash64("anchor", F.when(F.col("apart"), F.col("stretch")))).drop("apart"))
     shards = max(1, found.count() // SHARD_STRETCHES)
 
     def match(table: pa.Table) -> pa.Table:
-        automaton = SuffixAutomaton()
-        texts = [w.split() for w in table.column("words").to_pylist()]
-        for words, owner in zip(texts, table.column("owner").to_pylist()):
-            automaton.add(words, owner)
-        automaton.finish()
-        owners = [automaton.first_owners(words, length) for words in texts]
+        table = table.sort_by("meet")
+        meet, owners = table.column("meet").to_numpy(), []
+        # Rows that must meet stay together; none are more than SHARD_STRETCHES.
+        parts = np.searchsorted(meet, meet) // SHARD_STRETCHES
+        edges = np.flatnonzero(np.diff(parts, prepend=-1, append=-1)).tolist()
+        for start, end in zip(edges, edges[1:]):
+            automaton, part = SuffixAutomaton(), table.slice(start, end - start)
+            texts = [w.split() for w in part.column("words").to_pylist()]
+            for words, owner in zip(texts, part.column("owner").to_pylist()):
+                automaton.add(words, owner)
+            automaton.finish()
+            owners += [automaton.first_owners(words, length) for words in texts]
         return pa.table({"anchor": table.column("anchor"), "stretch": table.column("stretch"),
                          "owners": pa.array(owners, pa.list_(pa.int64()))})
 
-    owned = scratch.write(distinct.withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards))).groupBy("shard")
+    owned = scratch.write(distinct.withColumn("shard", F.pmod("meet", F.lit(shards))).groupBy("shard")
                           .applyInArrow(match, "anchor long, stretch long, owners array<long>"))
     late = F.expr("filter(transform(owners, (o, i) -> if(o < id, at + i, -1)), x -> x >= 0)")
     windows = scratch.write(found.select("id", "print", "anchor", "stretch", "at").join(owned, ["anchor", "stretch"])

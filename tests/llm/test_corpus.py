@@ -205,6 +205,24 @@ def test_passages_of_earlier_documents_go(docs):
     assert _by_id(substring_dedup.remove_repeated(docs)) == expected
 
 
+def test_a_line_in_very_many_documents_stays_within_the_bound_of_an_automaton(spark, monkeypatch):
+    class Bounded(substring_dedup.SuffixAutomaton):
+        held = 0
+
+        def add(self, words, owner):
+            self.held += 1
+            assert self.held <= 80, "too many stretches"
+            substring_dedup.SuffixAutomaton.add(self, words, owner)
+
+    monkeypatch.setattr(substring_dedup, "SHARD_STRETCHES", 40)
+    monkeypatch.setattr(substring_dedup, "SuffixAutomaton", Bounded)
+    line = " ".join(f"line{i}" for i in range(14))
+    texts = [" ".join(f"{side}{i}x{k}" for k in range(12)) for i in range(300) for side in "ab"]
+    rows = [(i, f"{texts[2 * i]} {line} {texts[2 * i + 1]}") for i in range(300)]
+    found = _by_id(substring_dedup.remove_repeated(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert found == {i: (38, 14 if i else 0, t if not i else f"{texts[2 * i]} {texts[2 * i + 1]}") for i, t in rows}
+
+
 def test_automaton_gives_first_owner_of_every_run():
     rng = random.Random(3)
     texts = [[rng.choice("ab") for _ in range(rng.randint(1, 30))] for _ in range(25)]
