@@ -9,6 +9,7 @@ the language whose prototype is nearest by cosine.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 from functools import cache
 
@@ -26,9 +27,9 @@ LETTER = r"\p{L}"
 
 @cache
 def _symbols() -> np.ndarray:
-    """Symbol of each code point of the Basic Multilingual Plane, and one entry for all beyond it."""
-    of = np.zeros(0x10001, dtype=np.int32)
-    for code in range(0x10000):
+    """Symbol of each code point."""
+    of = np.zeros(sys.maxunicode + 1, dtype=np.int32)
+    for code in range(len(of)):
         letter = chr(code)
         if letter.isalpha():
             of[code] = code - 96 if "a" <= letter <= "z" else 27 + code % 5
@@ -48,8 +49,9 @@ def _gram_vectors(seed: int) -> np.ndarray:
 def gram_counts(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     """The text's distinct n-grams of letters, case ignored, and how often each occurs."""
     codes = np.frombuffer(f" {(text or '').lower()} ".encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
-    symbols = _symbols()[np.minimum(codes, 0x10000)]
-    symbols = symbols[(symbols > 0) | (np.roll(symbols, 1) > 0)]  # any run of other characters is one separator
+    symbols = _symbols()[codes]
+    # Any run of other characters is one separator; the text begins and ends with one.
+    symbols = symbols[(symbols > 0) | np.concatenate([[True], symbols[:-1] > 0])]
     if len(symbols) < GRAM:
         return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
     grams = sum(symbols[i:len(symbols) - GRAM + 1 + i] * SYMBOLS ** (GRAM - 1 - i) for i in range(GRAM))
