@@ -39,9 +39,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document: ``doc_id, n_tokens, ids``."""
+    """Token ids of every document and the text that they decode to: ``doc_id, n_tokens, ids, text``."""
     ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
-    return bpe.encode(docs, ranks).select("doc_id", F.size("ids").alias("n_tokens"), "ids")
+    found = bpe.decode(bpe.encode(docs, ranks), ranks)
+    return found.select("doc_id", F.size("ids").alias("n_tokens"), "ids", F.col("decoded").cast("string").alias("text"))
 
 
 STAGES = [
@@ -49,7 +50,7 @@ STAGES = [
     ("exact dedup", drop_copies),
     ("near-duplicate removal", drop_near_copies),
     ("source mixing", mix_sources),
-    ("byte-level BPE encoding", encode_texts),
+    ("byte-level BPE encoding and decoding", encode_texts),
 ]
 
 
