@@ -150,7 +150,7 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None, id_col
         F.sum(F.col("length") - F.col("depth") + 1).alias("weight")))
     everything = nodes.where("depth = 0").select("weight").first()
     own = F.col("id") == F.col("conv_id")
-    paths = (openings.join(nodes.select(F.col("conv_id").alias("id")).distinct(), "id", "left_semi").select("id", "node")
+    paths = scratch.write(openings.join(nodes.select(F.col("conv_id").alias("id")).distinct(), "id", "left_semi").select("id", "node")
              .join(nodes, "node").select(
                  "id", "depth", "node", "parent", "weight", own.alias("own"), top.alias("part"),
                  F.lit(everything.weight if everything else 0).alias("total"),
