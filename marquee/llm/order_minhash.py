@@ -68,6 +68,6 @@ def fingerprint(text: Column) -> Column:
 
 def likeness(a: Column, b: Column) -> Column:
     """The share of equal parts of two fingerprints, from 0 to 1; null if either is null."""
-    same = F.filter(F.sequence(F.lit(0), F.lit(HASHES - 1)),
-                    lambda i: F.substring(a, i * 4 + 1, F.lit(4)) == F.substring(b, i * 4 + 1, F.lit(4)))
+    parts = [F.regexp_extract_all(c, F.lit("(.{4})")) for c in (a, b)]
+    same = F.filter(F.zip_with(*parts, lambda x, y: x == y), lambda equal: equal)
     return F.when(a.isNotNull() & b.isNotNull(), F.size(same) / HASHES)

@@ -38,6 +38,6 @@ def test_columns(spark):
     rows = [(1, "some text here", "some text here"), (2, "some text here", "another one"), (3, None, ""), (4, "", "x")]
     df = spark.createDataFrame(rows, "doc_id long, a string, b string")
     found = df.select("doc_id", likeness(fingerprint(F.col("a")), fingerprint(F.col("b"))).alias("near"),
-                      likeness(fingerprint(F.col("a")), F.lit(None)).alias("none")).orderBy("doc_id").collect()
+                      likeness(fingerprint(F.col("a")), F.lit(None).cast("string")).alias("none")).orderBy("doc_id").collect()
     assert [r.near for r in found][::2] == [1.0, 1.0] and found[1].near < 0.2 and found[3].near == 0
     assert all(r.none is None for r in found)
