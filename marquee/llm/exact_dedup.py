@@ -96,7 +96,7 @@ def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     Of rows that are equal in id and text, one stays.
     """
-    kept = duplicate_groups(docs, id_col, text_col).where("kept").select(F.col(id_col).alias("_id"), F.col("text_sha256").alias("_sha"))
-    own = docs.withColumn("_text_sha256", F.sha2(normalised(F.col(text_col)), 256)).dropDuplicates([id_col, "_text_sha256"])
-    same = F.col(id_col).eqNullSafe(F.col("_id")) & (F.col("_text_sha256") == F.col("_sha"))
-    return own.join(kept, same, "left_semi").drop("_text_sha256")
+    kept = duplicate_groups(docs, id_col, text_col).where("kept").select(F.col(id_col).alias("kept_id"), F.col("text_sha256").alias("kept_sha"))
+    own = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.sha2(normalised(F.col(text_col)), 256).alias("sha"))
+    same = F.col("id").eqNullSafe(F.col("kept_id")) & (F.col("sha") == F.col("kept_sha"))
+    return own.dropDuplicates(["id", "sha"]).join(kept, same, "left_semi").select("row.*")

@@ -222,5 +222,6 @@ def drop_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     Rows that share an id stay or go together; rows with a null id go when an equal has one.
     """
     found = similar_documents(docs, id_col, text_col, words, percent)
-    first = found.where(F.col(id_col).eqNullSafe(F.col("component_id"))).select(F.col(id_col).alias("_id")).distinct()
-    return docs.join(first, F.col(id_col).eqNullSafe(F.col("_id")), "left_semi")
+    first = found.where(F.col(id_col).eqNullSafe(F.col("component_id"))).select(F.col(id_col).alias("first")).distinct()
+    own = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"))
+    return own.join(first, F.col("id").eqNullSafe(F.col("first")), "left_semi").select("row.*")

@@ -119,14 +119,13 @@ def mixed_texts(docs: DataFrame, weights: list[int], id_col: str = "doc_id", tex
     that the mix doesn't take are left out. Rows equal in id and size are taken alike.
     """
     plan = (mix(docs, weights, id_col, text_col, source_col, seed=seed).where("taken > 0")
-            .select(F.col(id_col).alias("_id"), F.col("size").alias("_size"), F.col("taken").alias("_taken"))
-            .dropDuplicates(["_id", "_size"]))
-    text = F.col(text_col)
-    sized = docs.withColumn("_words", word_count(text))
-    part = F.expr("cast(_taken % _size as int)")
-    first = F.array_join(F.slice(F.regexp_extract_all(text, F.lit(WORDS), F.lit(0)), F.lit(1), part), " ")
-    copies = F.concat(F.array_repeat(text, F.expr("cast(_taken div _size as int)")),
+            .select(F.col(id_col).alias("of"), F.col("size").alias("of_size"), "taken").dropDuplicates(["of", "of_size"]))
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"),
+                       word_count(F.col(text_col)).alias("size"))
+    part = F.expr("cast(taken % size as int)")
+    first = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(WORDS), F.lit(0)), F.lit(1), part), " ")
+    copies = F.concat(F.array_repeat("text", F.expr("cast(taken div size as int)")),
                       F.when(part > 0, F.array(first)).otherwise(F.array().cast("array<string>")))
-    taken = sized.join(plan, F.col(id_col).eqNullSafe(F.col("_id")) & (F.col("_words") == F.col("_size")))
-    return (taken.withColumn("_copy", F.explode(copies))
-            .select(*[F.col("_copy").alias(c) if c == text_col else F.col(c) for c in docs.columns]))
+    taken = rows.join(plan, F.col("id").eqNullSafe(F.col("of")) & (F.col("size") == F.col("of_size")))
+    return (taken.withColumn("copy", F.explode(copies))
+            .select(*[F.col("copy").alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns]))
