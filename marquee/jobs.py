@@ -5,9 +5,11 @@ the lazy result of one question. They are thin: the work lives in ``marquee.plan
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.plans import analyses, catalogue, dumps, estimates, graphs, models, movies, report
+from marquee.plans import analyses, catalogue, dumps, estimates, graphs, models, movies, people, report, search
 from marquee.schemas import LAYOUTS, TITLE_BASICS
 from marquee.session import derived_table_path
 from marquee.sources import dump as dump_lines_ops
@@ -275,6 +277,21 @@ def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return movies.similar_movies(_t(spark, data_dir, "title_basics"), _t(spark, data_dir, "title_crew"))
 
 
+def misspelt_people(spark: SparkSession, data_dir: str) -> DataFrame:
+    return people.misspelt_people(_t(spark, data_dir, "name_basics"), _t(spark, data_dir, "title_crew"))
+
+
+def title_search(spark: SparkSession, data_dir: str, searches: Iterable[str] = search.SEARCHES) -> DataFrame:
+    """Search the stored index of the title table, building it first if the table has none yet."""
+    basics = _t(spark, data_dir, "title_basics")
+    root = derived_table_path(spark, "title_index", table_path(data_dir, "title_basics"))
+    index = versioned.read_current(spark, root, search.TITLE_INDEX)
+    if index is None:
+        versioned.commit_version(spark, search.title_index(basics), root)
+        index = versioned.read_current(spark, root, search.TITLE_INDEX)
+    return search.title_search(index, basics, _t(spark, data_dir, "title_ratings"), searches)
+
+
 # --- graph, estimates, models -----------------------------------------------------
 
 
