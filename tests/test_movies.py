@@ -141,5 +141,19 @@ def test_similar_movies(spark, data_root, folder):
         assert [true[o] for o in similar] == similarities
         found += sum(similarities)
         best += sum(sorted(true.values(), reverse=True)[:10])
-    assert found >= 0.95 * best
+    assert found >= 0.999 * best
     print(folder, found / best)
+
+
+@pytest.mark.parametrize("long_list", [1000, 3])
+def test_equal_movies_are_found_among_many_smaller_ones(spark, long_list):
+    # Made-up movies: two with the same four genres and two with the same two busy people, among many that share part of these.
+    rows = [(f"a{i:02}", ["A", "B", "C", "D"][i % 4:] + ["A", "B", "C", "D"][:i % 4 - 1], None) for i in range(48)]
+    rows += [("x1", ["A", "B", "C", "D"], None), ("x2", ["D", "C", "B", "A", "A", ""], None)]
+    rows += [(f"p{i:02}", None, [f"nm{i % 2}"]) for i in range(40)] + [("y1", None, ["nm0", "nm1"]), ("y2", [], ["nm1", "nm0", "nm0"])]
+    basics = spark.createDataFrame([(t, "movie", g) for t, g, _ in rows], "tconst string, titleType string, genres array<string>")
+    crew = spark.createDataFrame([(t, d, None) for t, _, d in rows if d], "tconst string, directors array<string>, writers array<string>")
+    found = {r.tconst: r for r in movies.similar_movies(basics, crew, k=2, long_list=long_list).collect()}
+    assert len(found) == len(rows)
+    for one, other in (("x1", "x2"), ("x2", "x1"), ("y1", "y2"), ("y2", "y1")):
+        assert found[one].similar[0] == other and found[one].similarities[0] == 1 > found[one].similarities[1]
