@@ -148,7 +148,7 @@ def test_similar_movies(spark, data_root, folder):
 @pytest.mark.parametrize("long_list", [1000, 3])
 def test_equal_movies_are_found_among_many_smaller_ones(spark, long_list):
     # Made-up movies: two with the same four genres and two with the same two busy people, among many that share part of these.
-    rows = [(f"a{i:02}", ["A", "B", "C", "D"][i % 4:] + ["A", "B", "C", "D"][:i % 4 - 1], None) for i in range(48)]
+    rows = [(f"a{i:02}", [g for j, g in enumerate("ABCD") if j != i % 4], None) for i in range(48)]
     rows += [("x1", ["A", "B", "C", "D"], None), ("x2", ["D", "C", "B", "A", "A", ""], None)]
     rows += [(f"p{i:02}", None, [f"nm{i % 2}"]) for i in range(40)] + [("y1", None, ["nm0", "nm1"]), ("y2", [], ["nm1", "nm0", "nm0"])]
     basics = spark.createDataFrame([(t, "movie", g) for t, g, _ in rows], "tconst string, titleType string, genres array<string>")
