@@ -9,7 +9,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.plans import analyses, catalogue, dumps, estimates, graphs, models, movies, people, report, search
+from marquee.plans import analyses, catalogue, cube, dumps, estimates, graphs, models, movies, people, report, search
 from marquee.schemas import LAYOUTS, TITLE_BASICS
 from marquee.session import derived_table_path
 from marquee.sources import dump as dump_lines_ops
@@ -292,6 +292,10 @@ def title_search(spark: SparkSession, data_dir: str, searches: Iterable[str] = s
     return search.title_search(index, basics, _t(spark, data_dir, "title_ratings"), searches)
 
 
+def catalogue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cube.catalogue_cube(_t(spark, data_dir, "title_basics"), _t(spark, data_dir, "title_ratings"))
+
+
 # --- graph, estimates, models -----------------------------------------------------
 
 
@@ -307,6 +311,14 @@ def collaboration_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return graphs.collaboration_rank(_t(spark, data_dir, "title_crew"))
 
 
+def crew_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graphs.crew_communities(_t(spark, data_dir, "title_crew"))
+
+
+def crew_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graphs.crew_triangles(_t(spark, data_dir, "title_crew"))
+
+
 def approx_people_per_decade(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.approx_people_per_decade(_t(spark, data_dir, "title_crew"), _t(spark, data_dir, "title_basics"))
 

@@ -101,6 +101,27 @@ def hop_distances(inc: DataFrame, source: str, node: str = "nconst", group: str
     return hops
 
 
+def triangle_counts(edges: DataFrame) -> DataFrame:
+    """Each node's number of neighbours and of triangles: ``node, degree, triangles``.
+
+    ``edges`` holds each undirected link once in each direction as (src, dst). Every link is
+    directed to the end with more neighbours. A node then has at most about the square root
+    of twice the links going out, whatever its degree, so forming pairs of these stays cheap.
+    A triangle is met once, at the corner with the fewest neighbours.
+    """
+    scratch = Scratch(edges.sparkSession, "triangles")
+    links = scratch.write(edges.select("src", "dst"))
+    degrees = scratch.write(links.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("degree")))
+    ends = {c: degrees.select(F.col("node").alias(c), F.struct("degree", "node").alias(f"{c}_rank")) for c in ("src", "dst")}
+    upward = scratch.write(links.join(ends["src"], "src").join(ends["dst"], "dst").where("src_rank < dst_rank")
+                           .select("src", "dst", "dst_rank"))
+    one, other = (upward.select("src", F.col("dst").alias(c), F.col("dst_rank").alias(f"{c}_rank")) for c in ("a", "b"))
+    closing = upward.select(F.col("src").alias("a"), F.col("dst").alias("b"))
+    found = one.join(other, "src").where("a_rank < b_rank").join(closing, ["a", "b"])
+    corners = found.select(F.explode(F.array("src", "a", "b")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("triangles"))
+    return degrees.join(corners, "node", "left").select("node", "degree", F.coalesce("triangles", F.lit(0)).alias("triangles"))
+
+
 def page_rank(nodes: DataFrame, edges: DataFrame, node: str = "nconst", damping: float = 0.85,
               tol: float = 1e-13, steps_per_job: int = 10) -> DataFrame:
     """PageRank with uniform teleport and dangling mass spread evenly over all nodes.
