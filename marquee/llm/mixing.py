@@ -1,11 +1,12 @@
 """Mixing sources to target weights by Sainte-Lague apportionment.
 
-The mix is a row of blocks of equally many words, by default of one word each, so that even
-the smallest source gets its target to the nearest word. Blocks go to sources one by one,
-each to the source with the highest quotient target / (2 * blocks it has + 1), so every run
-of blocks holds the sources in the target proportions; the runs become the mix's shards. A
-source then fills its blocks from its documents in a seeded order, starting over when it has
-run out.
+The mix is a row of blocks of equally many words. Blocks go to sources one by one, each to the
+source with the highest quotient target / (2 * blocks it has + 1), so every run of blocks holds
+the sources in the target proportions; the runs become the mix's shards, which gives each
+source a quota of blocks in every shard. A source's own text is cut into blocks of the same
+size, and a seeded choice of these fills its quotas, starting over when all have been taken. The last
+block is cut, or a part of one more is added, so that even the smallest source gets its
+target to the nearest word.
 """
 
 from __future__ import annotations
@@ -13,10 +14,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.llm.ordering import spread, with_start
+from marquee.llm.ordering import SPREAD, spread, with_start
 from marquee.scratch import Scratch
 
 SHARDS = 16
+#: Few documents are cut by the edges of blocks this long.
+BLOCK_WORDS = 1 << 20
 MAX_REPEATS = 3
 WORDS = r"[^\x20\x09-\x0D]+"
 
@@ -80,35 +83,74 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORDS)), F.lit(0)).cast("long")
 
 
-def mix(docs: DataFrame, weights: list[int], id_col: str = "doc_id", text_col: str = "text",
-        source_col: str = "source", seed: int = 0) -> DataFrame:
+def _shares(sizes: DataFrame, weights: list[int], block_words: int, shards: int) -> DataFrame:
+    """What each source gives: ``key, source_size, target, words`` and its quotas of blocks.
+
+    ``quotas`` lists the shards that the source has blocks in, with the number of its blocks up to each.
+    """
+    source = F.when(F.col("key") != "", F.expr("substring(key, 2)"))
+    targets = source_targets(sizes.select(source.alias("source"), "source_size"), weights)
+    words = block_quotas(targets, shards=1).select(F.col("source").alias("of"), F.col("quota").alias("words"))
+    so_far = Window.partitionBy("source").orderBy("shard")
+    dealt = (block_quotas(targets.withColumn("target", F.col("target") / block_words), shards=shards)
+             .withColumn("end", F.sum("quota").over(so_far))
+             .groupBy(F.col("source").alias("from")).agg(F.sort_array(F.collect_list(F.struct("end", "shard"))).alias("quotas")))
+    return (targets.join(words, F.col("source").eqNullSafe(F.col("of")), "left")
+            .join(dealt, F.col("source").eqNullSafe(F.col("from")), "left")
+            .select(F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("key"), "source_size", "target",
+                    F.least(F.coalesce("words", F.lit(0)), F.col("source_size") * MAX_REPEATS).alias("words"), "quotas"))
+
+
+def _chosen_blocks(pieces: DataFrame, shares: DataFrame, block_words: int, shards: int, seed: int) -> DataFrame:
+    """Each block of a source with the words taken of it after all whole rounds, and the shards it goes to.
+
+    Blocks are taken in a seeded order, the source's short last one at the end of each round.
+    """
+    blocks = (pieces.groupBy("key", "block").agg(F.sum(F.col("to") - F.col("from")).alias("words_here"))
+              .withColumn("part", F.when(F.col("words_here") < block_words, SPREAD).otherwise(spread("block", seed=seed + 1))))
+    ordered = with_start(blocks, ["key"], ["part"], ["block"], "words_here").join(shares, "key")
+    rounds, rest = F.expr("words div source_size"), F.expr("words % source_size")
+    last = F.least(F.col("words_here"), F.greatest(F.lit(0), rest - F.col("start")))
+    turn = lambda i: F.expr(f"start div {block_words}") + i * F.ceil(F.col("source_size") / block_words)
+    shard = lambda i: F.coalesce(F.get(F.filter("quotas", lambda q: q["end"] > turn(i)), F.lit(0))["shard"], F.lit(shards - 1))
+    times = rounds + (last > 0).cast("int")
+    return ordered.select("key", "block", last.alias("last"), F.when(
+        times > 0, F.transform(F.sequence(F.lit(0).cast("long"), F.greatest(times - 1, F.lit(0))), shard)).alias("shards"))
+
+
+def mix(docs: DataFrame, weights: list[int], id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+        seed: int = 0, block_words: int = BLOCK_WORDS, shards: int = SHARDS) -> DataFrame:
     """How many words of each document the mix takes, repeats counted.
 
-    Returns ``id_col, size, source_size, target, taken``, one row per input row. All but two
-    documents of a source are taken whole, some more often than others; none is taken more
-    than ``MAX_REPEATS`` times. The order within a source depends on ids and the seed only, so
-    reruns agree. Texts that are null or hold no word have size 0 and are never taken. Null is
-    a source of its own. Rows that repeat an id are documents of their own.
+    Returns ``id_col, size, source_size, target, taken, shards``, one row per input row. Documents
+    are taken whole, some more often than others, but for those at the edge of a block; none is
+    taken more than ``MAX_REPEATS`` times. ``shards`` names the shards of the mix that hold
+    the document's blocks. The choice depends on ids and the seed only, so reruns agree. Texts that are null or
+    hold no word have size 0 and are never taken. Null is a source of its own. Rows that repeat an
+    id are documents of their own.
     """
     scratch = Scratch(docs.sparkSession, "mix")
     key = F.concat(F.lit("="), F.col(source_col).cast("string"))
     rows = scratch.write(docs.select(F.col(id_col).alias("id"), F.coalesce(key, F.lit("")).alias("key"),
                                      word_count(F.col(text_col)).alias("size"))
                          .withColumn("part", spread(F.col("id"), seed=seed)))
-    sizes = rows.groupBy("key").agg(F.sum("size").alias("source_size"))
-    source = F.when(F.col("key") != "", F.expr("substring(key, 2)"))
-    targets = source_targets(sizes.select(source.alias("source"), "source_size"), weights)
-    quotas = block_quotas(targets, shards=1).select(F.col("source").alias("of"), "quota")
-    plan = (targets.join(quotas, F.col("source").eqNullSafe(F.col("of")), "left")
-            .withColumn("words", F.least(F.coalesce("quota", F.lit(0)), F.col("source_size") * MAX_REPEATS))
-            .select(F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("key"), "source_size", "target", "words"))
-    placed = with_start(rows, ["key"], ["part"], ["id", "size"], "size")
-    rest = F.expr("words % source_size")
-    taken = F.when(F.col("size") == 0, F.lit(0)).otherwise(
-        F.expr("words div source_size") * F.col("size")
-        + F.greatest(F.lit(0), F.least(F.col("size"), rest - F.col("start"))))
-    return (placed.join(F.broadcast(plan) if plan.count() <= 100_000 else plan, "key")
-            .select(F.col("id").alias(id_col), "size", "source_size", "target", taken.cast("long").alias("taken")))
+    shares = scratch.write(_shares(rows.groupBy("key").agg(F.sum("size").alias("source_size")), weights, block_words, shards))
+    if shares.count() <= 100_000:
+        shares = F.broadcast(shares)
+    placed = scratch.write(with_start(rows, ["key"], ["part"], ["id", "size"], "size").select("key", "id", "size", "start"))
+    pieces = (placed.where("size > 0")
+              .withColumn("block", F.explode(F.expr(f"sequence(start div {block_words}, (start + size - 1) div {block_words})")))
+              .withColumn("from", F.greatest("start", F.col("block") * block_words))
+              .withColumn("to", F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * block_words)))
+    chosen = _chosen_blocks(pieces, shares, block_words, shards, seed)
+    here = F.greatest(F.lit(0), F.least(F.col("to") - F.col("from"), F.col("last") - (F.col("from") - F.col("block") * block_words)))
+    taken = (pieces.join(chosen, ["key", "block"]).groupBy("key", "id", "size", "start")
+             .agg(F.sum(here).alias("part"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("shards")))).alias("shards")))
+    unused = placed.where("size = 0").select("key", "id", "size", "start", F.lit(0).cast("long").alias("part"),
+                                             F.array().cast("array<int>").alias("shards"))
+    whole = F.when(F.col("size") > 0, F.expr("words div source_size") * F.col("size")).otherwise(0)
+    return (taken.unionByName(unused).join(shares, "key")
+            .select(F.col("id").alias(id_col), "size", "source_size", "target", (whole + F.col("part")).cast("long").alias("taken"), "shards"))
 
 
 def mixed_texts(docs: DataFrame, weights: list[int], id_col: str = "doc_id", text_col: str = "text",

@@ -116,12 +116,34 @@ def test_mix_meets_targets_shared_round_by_round(docs):
     assert taken == sum(r.taken for r in found)
 
 
+def test_blocks_of_a_mix_fill_the_quotas_of_each_shard(spark):
+    # Texts of 50 words fit blocks of 100, so every block holds two documents and none is cut.
+    rows = [(i, "word " * 50, "a" if i < 200 else "b") for i in range(240)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(4)
+    found = mixing.mix(df, [1, 1], block_words=100, shards=4).collect()
+    # "b" gives its 2,000 words three times, "a" the other 6,000 of its 10,000: 60 blocks each, 15 of them in every shard.
+    assert {r.taken for r in found if r.doc_id >= 200} == {150}
+    once = [r for r in found if r.doc_id < 200 and r.taken]
+    assert len(once) == 120 and {r.taken for r in once} == {50}
+    assert [sum(r.shards == [s] for r in once) for s in range(4)] == [30] * 4
+    other = mixing.mix(df, [1, 1], block_words=100, shards=4, seed=9).collect()
+    assert {r.doc_id for r in other if r.taken} != {r.doc_id for r in found if r.taken}
+    assert sorted(map(str, mixing.mix(df, [1, 1], block_words=100, shards=4).collect())) == sorted(map(str, found))
+
+
+def test_blocks_may_cut_documents_but_not_miss_the_target(docs):
+    plain, cut = (mixing.mix(docs, [50, 2, 1], block_words=b).collect() for b in (1 << 20, 7))
+    for source in {r.source_size for r in plain}:
+        assert sum(r.taken for r in cut if r.source_size == source) == sum(r.taken for r in plain if r.source_size == source)
+    assert len(cut) == len(plain) and all(0 <= r.taken <= 3 * r.size for r in cut)
+
+
 def test_a_tiny_source_beside_a_huge_one_meets_its_target(spark):
     rows = [(i, "word " * 20_000, "huge") for i in range(20)] + [(20, "one two", "tiny"), (21, "one", None)]
     df = spark.createDataFrame(rows, "doc_id long, text string, source string")
     found = _by_id(mixing.mix(df, [5, 2, 1]))
-    assert found[20] == (2, 2, 6.0, 6) and found[21] == (1, 1, 3.0, 3)
-    assert sum(taken for *_, taken in found.values()) == 400_003
+    assert found[20][:4] == (2, 2, 6.0, 6) and found[21][:4] == (1, 1, 3.0, 3)
+    assert sum(row[3] for row in found.values()) == 400_003
 
 
 def test_blocks_go_to_the_highest_quotients(spark):
