@@ -15,6 +15,9 @@ from marquee.llm import bpe, exact_dedup, jaccard_join, mixing, quality
 from marquee.llm.queries import MIX_WEIGHTS, VOCABULARY
 from marquee.scratch import Scratch
 
+#: Characters that a task encodes at once; it also holds the texts that the ids decode to.
+ENCODED_TOGETHER = 2_000_000
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
@@ -41,7 +44,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document and the text that they decode to: ``doc_id, n_tokens, ids, text``."""
     ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
-    found = bpe.decode(bpe.encode(docs, ranks), ranks)
+    found = bpe.decode(bpe.encode(docs, ranks, chunk_chars=ENCODED_TOGETHER), ranks)
     return found.select("doc_id", F.size("ids").alias("n_tokens"), "ids", F.col("decoded").cast("string").alias("text"))
 
 

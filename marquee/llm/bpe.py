@@ -124,12 +124,13 @@ def _reassemble(parts: dict[int, bytes], count: int) -> tuple[pa.Array, pa.ListA
     return table.column("id").combine_chunks(), pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(tokens))
 
 
-def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text",
+           chunk_chars: int = CHUNK_CHARS) -> DataFrame:
     """Token ids of every whole text: ``id_col, ids``, as if each text were encoded alone.
 
     Special tokens' strings are ordinary text. Null and empty texts have no ids. Rows that
-    repeat an id each get theirs. A task holds one chunk of ``CHUNK_CHARS`` characters, or
-    one document where that is longer.
+    repeat an id each get theirs. A task holds one chunk of ``chunk_chars`` characters, or
+    one document where that is longer; smaller chunks need less memory and send more words twice.
     """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
@@ -154,7 +155,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", tex
                 ids.append(row_id.as_py())
                 texts.append(text.as_py())
                 chars += len(texts[-1])
-                if chars >= CHUNK_CHARS:
+                if chars >= chunk_chars:
                     yield packed()
                     chunk, ids, texts, chars = chunk + 1, [], [], 0
         if ids:
