@@ -120,20 +120,20 @@ def mean32(total: Column | str, count: Column | str) -> Column:
     return (_f32(_col(total)) / _f32(_col(count))).cast("float")
 
 
-def render_value(c: Column | str, data_type: str) -> Column:
+def render_value(c: Column | str, data_type: str, empty_list: str = "") -> Column:
     """Render one typed value as dump text: null as the marker, lists joined by commas."""
     c = _col(c)
     if data_type.startswith("array"):
-        text = F.array_join(c, ",", NULL_MARKER)
+        text = F.when(F.size(c) == 0, F.lit(empty_list)).otherwise(F.array_join(c, ",", NULL_MARKER))
     else:
         text = c.cast("string")
     return F.coalesce(text, F.lit(NULL_MARKER))
 
 
-def render_line(df_schema, columns: list[str] | None = None) -> Column:
+def render_line(df_schema, columns: list[str] | None = None, empty_list: str = "") -> Column:
     """Render the given columns of a row as one tab-separated dump line."""
     fields = [f for f in df_schema.fields if columns is None or f.name in columns]
-    return F.concat_ws("\t", *[render_value(f.name, f.dataType.simpleString()) for f in fields])
+    return F.concat_ws("\t", *[render_value(f.name, f.dataType.simpleString(), empty_list) for f in fields])
 
 
 def file_number(file_name: Column | str) -> Column:

@@ -5,18 +5,24 @@ the lazy result of one question. They are thin: the work lives in ``marquee.plan
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from marquee.plans import analyses, catalogue, cube, dumps, estimates, graphs, models, movies, people, report, search
-from marquee.schemas import LAYOUTS, TITLE_BASICS
-from marquee.session import derived_table_path
+from marquee.plans import analyses, catalogue, cube, dumps, estimates, graphs, models, movies, people, report, search, teams
+from marquee.schemas import LAYOUTS, TABLE_SCHEMAS, TITLE_BASICS
+from marquee.scratch import Scratch
+from marquee.session import derived_table_path, scratch_path
 from marquee.sources import dump as dump_lines_ops
-from marquee.sources import ingest, versioned
+from marquee.sources import ingest, tsv, versioned
 from marquee.sources.loaders import DumpLoader
 from marquee.sources.tables import read_catalogue, read_table, table_path
 
+log = logging.getLogger(__name__)
+
 
 def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
@@ -133,20 +139,71 @@ def top_movie_by_decade_genre_latest(spark: SparkSession, data_dir: str) -> Data
 def upsert_title_basics_from_dump(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Merge accepted title dumps into the title table and commit it as its new version.
 
-    The stored title table is the version before the first. A rerun merges the same
-    records into the current version, which leaves it as it is.
+    The stored title table is the version before the first. A rerun finds that the same
+    records change nothing in the current version, and writes none.
     """
     if root is None:
         root = derived_table_path(spark, "merged_title_basics", table_path(data_dir, "title_basics"),
                                   table_path(data_dir, "dump_lines"))
     base = versioned.read_current(spark, root, TITLE_BASICS)
+    dumped = DumpLoader(_dump(spark, data_dir), ["title.basics"]).load("title.basics")
     if base is None:
         base = _t(spark, data_dir, "title_basics")
-    dumped = DumpLoader(_dump(spark, data_dir), ["title.basics"]).load("title.basics")
+    elif not dumps.count_replaced(base, dumps.latest_records(dumped, "tconst"), "tconst").where(dumps.REPLACES_ANY).count():
+        return base
     versioned.commit_version(spark, dumps.merge_title_basics(base, dumped), root)
     return versioned.read_current(spark, root, TITLE_BASICS)
 
 
+def refresh_catalogue(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Merge the accepted dump files of all kinds into the four typed tables and report what changed.
+
+    The latest dumped record of a key replaces all its stored rows. The refreshed tables are
+    committed together as the next version at ``root`` (``refreshed_catalogue`` reads them),
+    so a run that stops leaves the version before it. The next run starts from the newest
+    version; without new records it writes none. Without ``root``, the stored tables are
+    refreshed into a new folder.
+
+    Returns ``table_name, row_count, added_keys, changed_keys, unchanged_keys``.
+    """
+    root = root or scratch_path(spark, "refreshed-catalogue")
+    scratch = Scratch(spark, "latest-records")
+    current = refreshed_catalogue(spark, root)
+    loader = DumpLoader(_dump(spark, data_dir))
+    loader.report_rejected()
+    latest = {layout.table: scratch.write(dumps.latest_records(loader.load(kind), layout.schema.fieldNames()[0]))
+              for kind, layout in LAYOUTS.items()}
+    tables, counts = dumps.refresh_tables(current or read_catalogue(spark, data_dir), latest)
+    counts = scratch.write(counts)
+    if current is None or counts.where(dumps.REPLACES_ANY).count():
+        versioned.commit_version(spark, tables, root)
+    for records in latest.values():
+        scratch.drop(records)
+    return counts.drop("stored_count")
+
+
+def refreshed_catalogue(spark: SparkSession, root: str) -> dict[str, DataFrame] | None:
+    """The four tables as ``refresh_catalogue`` last left them at ``root``, by name; None before its first run."""
+    return versioned.read_current_tables(spark, root, TABLE_SCHEMAS)
+
+
+def export_dump_files(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Write the typed tables as dump files, in one new folder per kind under ``folder``.
+
+    Returns ``table_name, id, line`` for every row. Rows that the format can't hold have a
+    null line and are in no file; their number is logged.
+    """
+    folder = folder or scratch_path(spark, "exported-dumps")
+    lines = Scratch(spark, "exported-lines").write(reduce(DataFrame.union, [
+        tsv.exported_lines(_t(spark, data_dir, layout.table), kind).select(F.lit(layout.table).alias("table_name"), "*")
+        for kind, layout in LAYOUTS.items()]))
+    for kind, layout in LAYOUTS.items():
+        of_kind = lines.where((F.col("table_name") == layout.table) & F.col("line").isNotNull())
+        tsv.write_dump_files(of_kind.select("line"), kind, f"{folder}/{kind}")
+    log.info("dump files are in %s; %d rows can't be written as lines", folder, lines.where("line is null").count())
+    return lines
+
+
 def title_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     loader = DumpLoader(_dump(spark, data_dir), ["title.basics"])
     loader.report_rejected()
@@ -315,6 +372,10 @@ def crew_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     return graphs.crew_communities(_t(spark, data_dir, "title_crew"))
 
 
+def frequent_crews(spark: SparkSession, data_dir: str) -> DataFrame:
+    return teams.frequent_crews(_t(spark, data_dir, "title_crew"))
+
+
 def crew_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
     return graphs.crew_triangles(_t(spark, data_dir, "title_crew"))
 

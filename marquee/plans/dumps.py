@@ -7,6 +7,8 @@ last record of a key is its latest. "Latest per key" is one partially aggregated
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -52,13 +54,53 @@ def top_movie_by_decade_genre_latest(basics: DataFrame, latest: DataFrame, *, ti
                                               title_type=title_type, years=years, base_year=base_year)
 
 
+def replace_records(stored: DataFrame, latest: DataFrame, key: str) -> DataFrame:
+    """The stored table with all rows of each key in ``latest`` replaced by that key's one record there."""
+    untouched = stored.join(latest.select(key), key, "left_anti")
+    return untouched.select(*stored.columns).unionByName(latest.select(*stored.columns))
+
+
+def count_replaced(stored: DataFrame, latest: DataFrame, key: str) -> DataFrame:
+    """What ``replace_records`` does to a table, as one row of counts.
+
+    ``stored_count`` and ``row_count`` are its rows before and after; ``added_keys``,
+    ``changed_keys`` and ``unchanged_keys`` split the keys of ``latest``. A key is changed
+    when any of its stored rows differs from its new record. Both sides meet in one partial
+    aggregation, so a key with very many rows costs one row per map task.
+    """
+    record = F.struct(*stored.columns)
+    rows = (stored.select(key, record.alias("old"), F.lit(None).cast(stored.select(record).schema[0].dataType).alias("new"))
+            .union(latest.select(key, F.lit(None), record)))
+    keys = rows.groupBy(key).agg(F.count("old").alias("n"), F.min("old").alias("least"), F.max("old").alias("most"),
+                                 F.max("new").alias("new"))
+    dumped, known = F.col("new").isNotNull(), F.col("n") > 0
+    same = F.col("least").eqNullSafe(F.col("new")) & F.col("most").eqNullSafe(F.col("new"))
+    return keys.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("stored_count"),
+                    F.coalesce(F.sum(F.when(dumped, 1).otherwise(F.col("n"))), F.lit(0)).alias("row_count"),
+                    F.count_if(dumped & ~known).alias("added_keys"), F.count_if(dumped & known & ~same).alias("changed_keys"),
+                    F.count_if(dumped & known & same).alias("unchanged_keys"))
+
+
+#: On the result of ``count_replaced``: whether the table differs afterwards.
+REPLACES_ANY = "added_keys + changed_keys > 0 or row_count <> stored_count"
+
+
+def refresh_tables(stored: dict[str, DataFrame], latest: dict[str, DataFrame]) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Bring typed tables up to date: the refreshed tables, and the counts of each one's changes.
+
+    ``latest`` holds one record per key, the first column, for every table of ``stored``.
+    """
+    keys = {name: df.columns[0] for name, df in stored.items()}
+    counts = [count_replaced(df, latest[name], keys[name]).select(F.lit(name).alias("table_name"), "*")
+              for name, df in stored.items()]
+    return ({name: replace_records(df, latest[name], keys[name]) for name, df in stored.items()},
+            reduce(DataFrame.union, counts))
+
+
 def merge_title_basics(basics: DataFrame, dumped_rows: DataFrame) -> DataFrame:
     """Refresh titles from dumped records: the latest record of a tconst replaces all
     its rows; titles without a dumped record stay as they are, repeats included."""
-    cols = [f.name for f in TITLE_BASICS.fields]
-    latest = latest_records(dumped_rows, "tconst").select(*cols)
-    untouched = basics.select(*cols).join(latest.select("tconst"), "tconst", "left_anti")
-    return untouched.select(*cols).unionByName(latest)
+    return replace_records(basics.select(*TITLE_BASICS.fieldNames()), latest_records(dumped_rows, "tconst"), "tconst")
 
 
 def title_changes(basics: DataFrame, dumped_rows: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.scratch import Scratch
 
 def rating_examples(basics: DataFrame, ratings: DataFrame) -> DataFrame:
     """One row per rated title: tconst, features' raw columns, label and held-out flag."""
@@ -54,7 +55,8 @@ def rating_regression(basics: DataFrame, ratings: DataFrame, *, reg_params=REG_P
     """
     data = _prepared(rating_examples(basics, ratings))
     year_center = F.col("year") - F.lit(1990.0) * (F.lit(1.0) - F.col("year_missing"))
-    data = data.withColumn("year_c", year_center / F.lit(50.0))
+    # Every pass of the fit reads the examples again.
+    data = Scratch(basics.sparkSession, "rating-examples").write(data.withColumn("year_c", year_center / F.lit(50.0)))
     train = data.where(~F.col("held_out"))
     test = data.where(F.col("held_out"))
     lr = LinearRegression(featuresCol="features", labelCol="label", elasticNetParam=0.0, standardization=True)

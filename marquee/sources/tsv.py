@@ -15,9 +15,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marquee.functions.columns import render_line
+from marquee.functions.columns import render_line, split_fields
 from marquee.operators.joins import join_bounded
+from marquee.schemas import LAYOUTS
 from marquee.scratch import Scratch
+from marquee.sources.dump import line_label, typed_columns
 
 
 def read_dump_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
@@ -42,4 +44,31 @@ def read_dump_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 
 def render_tsv(df: DataFrame) -> DataFrame:
     """A typed table as dump text, one ``value`` column per line (null as the marker)."""
-    return df.select(render_line(df.schema).alias("value"))
+    return df.select(render_line(df.schema, empty_list=",").alias("value"))
+
+
+def exported_lines(df: DataFrame, kind: str) -> DataFrame:
+    """Each row of a typed table with its dump line: ``id, line``, the id being its first column.
+
+    The format has no quoting, so some rows have no line that loads as an equal row: text
+    with a tab or a line break, text that reads ``\\N``, a list that ends in an empty item,
+    an empty last field. Their ``line`` is null. Each line is judged by loading it.
+    """
+    layout = LAYOUTS[kind]
+    columns = layout.schema.fieldNames()
+    lines = (df.select(F.struct(*columns).alias("row"), render_line(layout.schema, empty_list=",").alias("line"))
+             .withColumn("fields", split_fields("line")))
+    loads = (~F.col("line").rlike("[\r\n]") & line_label(F.lit(kind), F.col("fields")).isNull()
+             & F.col("row").eqNullSafe(F.struct(*typed_columns(layout, F.col("fields")))))
+    return lines.select(F.col("row")[columns[0]].alias("id"), F.when(loads, F.col("line")).alias("line"))
+
+
+def write_dump_files(lines: DataFrame, kind: str, folder: str) -> None:
+    """Write a column of lines as dump files ``<kind>.<number>.tsv`` in a new folder, one per partition."""
+    spark = lines.sparkSession
+    lines.write.text(folder, lineSep="\n")
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    fs = path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
+    parts = sorted(f.getPath().getName() for f in fs.listStatus(path(folder)) if f.getPath().getName().startswith("part-"))
+    for number, part in enumerate(parts, 1):
+        fs.rename(path(f"{folder}/{part}"), path(f"{folder}/{kind}.{number:07}.tsv"))

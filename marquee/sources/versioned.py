@@ -1,4 +1,4 @@
-"""A table replaced whole by new versions, for refreshes that rewrite it in place.
+"""Tables replaced whole by new versions, for refreshes that rewrite them in place.
 
 Every version has a data folder of its own; ``<root>/versions`` is an append-only log of
 the committed ones, written only after a version's data is complete. Readers take the
@@ -36,12 +36,24 @@ def read_current(spark: SparkSession, root: str, schema: T.StructType) -> DataFr
     return None if newest is None else spark.read.schema(schema).parquet(f"{root}/{newest.folder}")
 
 
-def commit_version(spark: SparkSession, df: DataFrame, root: str) -> int:
-    """Write df as the next version and log it; returns the new version number."""
+def read_current_tables(spark: SparkSession, root: str, schemas: dict[str, T.StructType]) -> dict[str, DataFrame] | None:
+    """The tables that were last committed together, by name, or None when there are none."""
+    newest = current_version(spark, root)
+    if newest is None:
+        return None
+    return {name: spark.read.schema(schema).parquet(f"{root}/{newest.folder}/{name}") for name, schema in schemas.items()}
+
+
+def commit_version(spark: SparkSession, data: DataFrame | dict[str, DataFrame], root: str) -> int:
+    """Write the next version, one table or several by name, and log it; returns its number."""
     newest = current_version(spark, root)
     version = 1 if newest is None else newest.version + 1
     folder = f"data-{uuid.uuid4().hex}"
-    df.write.parquet(f"{root}/{folder}")
+    if isinstance(data, DataFrame):
+        data.write.parquet(f"{root}/{folder}")
+    else:
+        for name, df in data.items():
+            df.write.parquet(f"{root}/{folder}/{name}")
     entry = spark.range(0, 1, 1, 1).select(F.lit(version).cast("long").alias("version"), F.lit(folder).alias("folder"))
     entry.write.mode("append").parquet(f"{root}/{LOG}")
     return version
