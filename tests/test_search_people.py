@@ -63,3 +63,15 @@ def test_people_need_a_title_in_common(spark):
     crew = spark.createDataFrame([("t1", ["b", "b"], ["a"]), ("t1", ["b", "b"], ["a"]), ("t2", ["a"], ["b", None])],
                                  "tconst string, directors array<string>, writers array<string>")
     assert [tuple(r) for r in people.misspelt_people(names, crew).collect()] == [("a", "b", 0, 2)]
+
+
+def test_names_are_compared_alike_in_small_and_crowded_titles(spark):
+    spellings = ["".join(n) for size in range(4) for n in itertools.product("abé", repeat=size)]
+    names = spark.createDataFrame([(f"n{i:03}", n, ["t", "u"]) for i, n in enumerate(spellings)],
+                                  "nconst string, primaryName string, knownForTitles array<string>")
+    crew = spark.createDataFrame([], "tconst string, directors array<string>, writers array<string>")
+    want = {(f"n{i:03}", f"n{j:03}", 1, 2) for i, a in enumerate(spellings) for j, b in enumerate(spellings)
+            if 0 < i < j and _one_edit(a, b)}
+    for crowd in (len(spellings), 5):
+        found = [tuple(r) for r in people.misspelt_people(names, crew, crowd=crowd).collect()]
+        assert len(found) == len(set(found)) and set(found) == want
