@@ -23,29 +23,45 @@ from pyspark.sql import functions as F
 from marquee.scratch import Scratch
 from marquee.sources.loaders import materialize as _persist
 
+#: Rows with the same key that one task may gather for a join.
+BUSY = 100_000
+
 
 def incidence(credits: DataFrame, node: str = "nconst", group: str = "tconst") -> DataFrame:
     """Distinct (node, group) pairs with null nodes removed."""
     return credits.select(node, group).where(F.col(node).isNotNull()).distinct()
 
 
-def component_labels(edges: DataFrame) -> DataFrame:
+def _join_by_size(rows: DataFrame, groups: DataFrame, key: str, size: str, busy: int) -> DataFrame:
+    """Join rows with the one row of their group; groups of more than ``busy`` rows stay spread over all tasks.
+
+    There is at most one such group for every ``busy`` rows, so these few are sent to the rows instead.
+    """
+    large = F.broadcast(groups.where(F.col(size) > busy))
+    return (rows.join(large, key)
+            .unionByName(rows.join(large.select(key), key, "left_anti").join(groups.where(F.col(size) <= busy), key)))
+
+
+def component_labels(edges: DataFrame, *, busy: int = BUSY) -> DataFrame:
     """Label every node of the edges ``a, b`` with the smallest node of its component.
 
     Alternates two contractions until nothing changes: every node links its larger
     neighbours to its smallest one, then its smaller neighbours and itself to its
     smallest one. Each pass keeps components whole and roughly halves the distances
     within them, so a chain of n nodes takes about log(n) passes. Edges that touch a
-    null are ignored. Returns ``node, component`` without nodes that have no edge to
-    another node.
+    null are ignored. In the end all nodes of a component hang on its smallest one, so the edges
+    of nodes with more than ``busy`` of them are never gathered. Returns ``node, component``
+    without nodes that have no edge to another node.
     """
     scratch = Scratch(edges.sparkSession, "components")
     pairs = scratch.write(edges.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct())
     state = None
     while True:
         both = pairs.unionByName(pairs.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        nearest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        large = both.where("v > u").join(nearest, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        nearest = (both.groupBy("u").agg(F.min("v").alias("m"), F.count(F.lit(1)).alias("links"))
+                   .select("u", F.least("u", "m").alias("m"), "links"))
+        large = (_join_by_size(both.where("v > u"), nearest, "u", "links", busy)
+                 .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
         nearest = large.groupBy("u").agg(F.min("v").alias("m"))
         small = (large.join(nearest, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
                  .unionByName(nearest.withColumnRenamed("m", "v")).distinct())
@@ -60,19 +76,19 @@ def component_labels(edges: DataFrame) -> DataFrame:
         pairs.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct())
 
 
-def connected_components(inc: DataFrame, node: str = "nconst", group: str = "tconst") -> DataFrame:
+def connected_components(inc: DataFrame, node: str = "nconst", group: str = "tconst", *, busy: int = BUSY) -> DataFrame:
     """Label every node with the smallest node id reachable from it through shared groups.
 
     Every group links its nodes to its smallest one, which costs one edge per node and
     leaves components as they are. Returns ``node, component, component_size``.
     """
     smallest = inc.groupBy(group).agg(F.min(node).alias("a"))
-    labels = component_labels(inc.join(smallest, group).select("a", F.col(node).alias("b")))
+    labels = component_labels(inc.join(smallest, group).select("a", F.col(node).alias("b")), busy=busy)
     nodes = inc.select(node).distinct()
-    labelled = nodes.join(labels.withColumnRenamed("node", node), node, "left").withColumn(
-        "component", F.coalesce("component", node))
+    labelled = Scratch(inc.sparkSession, "labelled").write(
+        nodes.join(labels.withColumnRenamed("node", node), node, "left").withColumn("component", F.coalesce("component", node)))
     sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
-    return labelled.join(sizes, "component").select(node, "component", "component_size")
+    return _join_by_size(labelled, sizes, "component", "component_size", busy).select(node, "component", "component_size")
 
 
 def hop_distances(inc: DataFrame, source: str, node: str = "nconst", group: str = "tconst") -> DataFrame:

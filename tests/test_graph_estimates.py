@@ -15,6 +15,7 @@ from conftest import sf_dir
 from marquee import jobs
 from marquee.operators.graph import connected_components
 from marquee.plans.models import rating_examples
+from marquee.session import session_for_rows
 
 FOLDERS = ["sf0.001", "odd"]
 
@@ -181,3 +182,21 @@ def test_long_chain_is_one_component_in_few_passes(spark):
     found = connected_components(spark.createDataFrame(chain, "nconst string, tconst string"))
     sizes = {(r.component, r.component_size) for r in found.collect()}
     assert sizes == {("p00000", 1501), ("q1", 2), ("r", 1)}
+
+
+def test_busy_people_keep_their_component(spark):
+    # Two stars, a chain and people alone: with busy=3 the stars are joined apart from the chain.
+    links = [("a", f"b{i}") for i in range(9)] + [("c", f"d{i}") for i in range(7)] + [("e1", "e3"), ("e3", "e2"), ("e2", "e4")]
+    rows = [(n, f"t{i}") for i, pair in enumerate(links) for n in pair] + [("f", "u"), ("g", "v")]
+    inc = spark.createDataFrame(rows, "nconst string, tconst string").distinct()
+    want = ({("a", "a", 10), ("c", "c", 8), ("f", "f", 1), ("g", "g", 1)} | {(f"b{i}", "a", 10) for i in range(9)}
+            | {(f"d{i}", "c", 8) for i in range(7)} | {(f"e{i}", "e1", 4) for i in range(1, 5)})
+    found = [tuple(r) for r in connected_components(inc, busy=3).collect()]
+    assert len(found) == len(want) and set(found) == want
+
+
+def test_shuffles_have_more_partitions_for_more_rows(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    parts = [int(session_for_rows(spark, n).conf.get("spark.sql.shuffle.partitions")) for n in (0, 10 ** 7, 10 ** 8)]
+    assert parts[0] == int(before) and parts[2] > 9 * parts[1] > 9 * parts[0]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
