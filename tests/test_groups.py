@@ -12,6 +12,7 @@ import pytest
 
 from conftest import assert_same_rows, duck_rows, sf_dir
 from marquee import jobs
+from marquee.operators.graph import numbered_groups, numbered_links, triangle_counts
 from marquee.plans import cube, graphs
 
 FOLDERS = ["sf0.001", "odd"]
@@ -107,3 +108,15 @@ def test_people_without_partners_are_alone(spark):
     assert sorted(map(tuple, graphs.crew_communities(crew).collect())) == [("a", "a", 1), ("b", "b", 1)]
     assert sorted(map(tuple, graphs.crew_triangles(crew).collect())) == [("a", 0, 0, None), ("b", 0, 0, None)]
     assert graphs.crew_communities(crew.where("false")).count() == 0
+
+
+def test_links_are_kept_once_and_lead_to_busier_nodes(spark):
+    groups = spark.createDataFrame([(["a", "b", "c"],), (["c", "a"],), (["d", "c"],), (["e"],), ([],)], "members array<string>")
+    nodes, lists = numbered_groups(groups)
+    number = {r.node: r.number for r in nodes.collect()}
+    assert sorted(number, key=number.get) == ["e", "d", "b", "a", "c"]
+    links = numbered_links(lists)
+    name = {n: node for node, n in number.items()}
+    assert sorted((name[r.low], name[r.high]) for r in links.collect()) == [("a", "c"), ("b", "a"), ("b", "c"), ("d", "c")]
+    found = {name[r.number]: (r.degree, r.triangles) for r in triangle_counts(links).collect()}
+    assert found == {"a": (2, 1), "b": (2, 1), "c": (3, 1), "d": (1, 0)}
