@@ -13,6 +13,7 @@ from brute import loaded, number_of, read_lines
 from conftest import assert_same_rows, duck_rows, sf_dir
 from marquee import jobs
 from marquee.plans import dumps, movies
+from marquee.scratch import Scratch
 
 FOLDERS = ["sf0.001", "odd"]
 
@@ -157,3 +158,11 @@ def test_equal_movies_are_found_among_many_smaller_ones(spark, long_list):
     assert len(found) == len(rows)
     for one, other in (("x1", "x2"), ("x2", "x1"), ("y1", "y2"), ("y2", "y1")):
         assert found[one].similar[0] == other and found[one].similarities[0] == 1 > found[one].similarities[1]
+
+
+def test_movies_with_the_same_features_are_looked_up_once(spark):
+    rows = [(f"t{i:03d}", ["Drama", "War"], [], 2) for i in range(200)] + [("u", ["War"], [], 1)]
+    rest = spark.createDataFrame(rows, "tconst string, genres array<string>, busy array<string>, size int")
+    found = [tuple(r) for r in movies._offered(rest, 2, Scratch(spark, "offered")).collect()]
+    assert sorted(t for genres, _, t in found if genres == ["Drama", "War"]) == ["t000", "t001", "t002", "u"]
+    assert sorted(t for genres, _, t in found if genres == ["War"]) == ["t000", "t001", "u"]
