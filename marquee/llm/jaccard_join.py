@@ -189,7 +189,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                             .where("id is not null"))
     meetings = classes.select("id", F.explode("bands").alias("band"))
     first = meetings.groupBy("band").agg(F.min("id").alias("a"), F.count(F.lit(1)).alias("met")).where("met > 1")
-    clusters = scratch.write(component_labels(meetings.join(first, "band").select("a", F.col("id").alias("b")).distinct()))
+    clusters = component_labels(meetings.join(first, "band").select("a", F.col("id").alias("b")))
 
     members = clusters.withColumnRenamed("node", "id").join(classes.select("id", "key", "n"), "id")
     sizes = members.groupBy("component").agg(F.sum("n").alias("grams"))
@@ -206,7 +206,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
              .withColumn("i", F.least("block", "other")).withColumn("j", F.greatest("block", "other")))
     links = (tasks.select("id", "key", "text", "pack", "i", "j").groupBy("pack", "i", "j")
              .applyInArrow(lambda table: _search(table, words, percent), "a long, b long"))
-    linked = component_labels(links.distinct())
+    linked = component_labels(links)
 
     named = scratch.write(classes.select("key", "id").join(linked.withColumnRenamed("node", "id"), "id", "left")
                           .select("key", F.coalesce("component", "id").alias("component_id")))

@@ -68,8 +68,8 @@ def _sample(texts: DataFrame, ids: DataFrame, size: int) -> np.ndarray:
                 [pa.array([features(t.as_py()).tobytes() for t in batch.column(0)], pa.binary())], names=["x"])
 
     rows = texts.join(F.broadcast(chosen), "id").select(F.coalesce(F.col("text"), F.lit("")).cast("binary"))
-    found = [np.frombuffer(r[0], dtype=np.float32) for r in rows.mapInArrow(extract, "x binary").collect()]
-    return np.array(sorted(found, key=lambda x: x.tobytes()), dtype=np.float32).reshape(-1, FEATURES)
+    found = sorted(bytes(r[0]) for r in rows.mapInArrow(extract, "x binary").collect())
+    return np.frombuffer(bytearray().join(found), dtype=np.float32).reshape(-1, FEATURES)
 
 
 def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -89,7 +89,10 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     if not len(good) or not len(mixed):
         return QualityModel(np.zeros(FEATURES), float(np.log(prior / (1 - prior))), np.zeros(FEATURES), np.ones(FEATURES), prior)
     mean, scale = mixed.mean(axis=0), mixed.std(axis=0) + np.float32(1e-2)
-    x = _minimise_risk((good - mean) / scale, (mixed - mean) / scale, prior, steps)
+    for rows in (good, mixed):  # in place, as the driver holds both samples
+        rows -= mean
+        rows /= scale
+    x = _minimise_risk(good, mixed, prior, steps)
     return QualityModel(x[:-1], float(x[-1]), mean, scale, prior)
 
 

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from conftest import sf_dir
 from marquee import jobs
-from marquee.operators.graph import connected_components
+from marquee.operators.graph import component_labels, connected_components
 from marquee.plans.models import rating_examples
+from marquee.scratch import Scratch
 from marquee.session import session_for_rows
 
 FOLDERS = ["sf0.001", "odd"]
@@ -200,3 +201,18 @@ def test_shuffles_have_more_partitions_for_more_rows(spark):
     parts = [int(session_for_rows(spark, n).conf.get("spark.sql.shuffle.partitions")) for n in (0, 10 ** 7, 10 ** 8)]
     assert parts[0] == int(before) and parts[2] > 9 * parts[1] > 9 * parts[0]
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
+def test_component_search_plans_few_reads_a_step(spark, monkeypatch):
+    """The driver holds a step's whole plan, so no step may repeat the steps before it."""
+    reads, write = [], Scratch.write
+
+    def counted(scratch, df):
+        reads.append(df._jdf.queryExecution().optimizedPlan().collectLeaves().size())
+        return write(scratch, df)
+
+    monkeypatch.setattr(Scratch, "write", counted)
+    edges = [(i, i + 1) for i in range(1, 20)] + [(30, i) for i in range(31, 40)] + [(50, 50), (51, None)]
+    found = component_labels(spark.createDataFrame(edges, "a long, b long"), busy=5).collect()
+    assert sorted(map(tuple, found)) == [(i, 1) for i in range(1, 21)] + [(i, 30) for i in range(30, 40)]
+    assert len(reads) > 4 and max(reads) <= 5
